@@ -305,8 +305,8 @@ def cursor_advance(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_land(spark: SparkSession, folder: str) -> DataFrame:
     """Land non-empty raw responses under their landing paths."""
-    root = f"{new_workspace(spark, 'bronze')}/landing"
-    return landing.land(_payloads(spark, folder), root)
+    ws = new_workspace(spark, "bronze")
+    return landing.land(_payloads(spark, folder), f"{ws}/landing", f"{ws}/report")
 
 
 # ---- loads and daily jobs ---------------------------------------------------

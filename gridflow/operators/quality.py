@@ -1,10 +1,10 @@
 """Data-quality checks and monitoring reports over landed records and the
 stored tables.
 
-Each function is one DataFrame plan.  Per-response reports reuse the
-``payload_id`` partitioning of :func:`gridflow.operators.records.by_payload`;
-per-region reports aggregate partially before they shuffle, so a region with
-a large share of the records never lands whole in one task.
+Each function is one DataFrame plan.  Per-response and per-region reports
+aggregate partially before they shuffle, so a response or a region with a
+large share of the records never lands whole in one task, and no report
+collects a group's rows into one value.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from gridflow.functions import int_range_ok, parse_hour_label, utc_date, value_to_int
 from gridflow.operators.records import (
-    by_payload,
-    judged_groups,
+    distinct_records,
+    ranked_groups,
     reason_of,
     rows_from_groups,
 )
@@ -174,13 +174,13 @@ def late_arrival_report(records: DataFrame) -> DataFrame:
 def load_counts(records: DataFrame) -> DataFrame:
     """Per response: records in, hourly rows they make, distinct hours, and
     whether the hourly load accepts it."""
-    g = judged_groups(records)
+    g = ranked_groups(records)
     return g.groupBy("payload_id").agg(
         F.max("landed_at").alias("landed_at"),
         F.sum("n_records").alias("n_records"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("period").alias("n_hours"),
-        F.min("payload_rank").isNull().alias("accepted"),
+        F.min("group_rank").isNull().alias("accepted"),
     )
 
 
@@ -206,34 +206,67 @@ def reject_list(verdicts: DataFrame) -> DataFrame:
 _RECORD_FIELDS = ["pos", "period", "respondent", "respondent_name", "type", "value", "value_units"]
 
 
+def _first_by_landing(df: DataFrame, key: list[str]) -> DataFrame:
+    """Per key: group size and the id landed first (earliest ``landed_at``,
+    then smallest ``payload_id``), joined back to every row of the key."""
+    first = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_copies"),
+        F.min_by("payload_id", F.struct("landed_at", "payload_id")).alias(
+            "original_payload_id"
+        ),
+    )
+    return df.join(first.filter(F.col("n_copies") >= 2), key, "inner")
+
+
 def duplicate_record_landings(records: DataFrame) -> DataFrame:
     """Responses whose whole record list repeats an earlier landing.
 
-    Each response's records, sorted by ``pos``, are reduced to one SHA-256
-    fingerprint inside its own partition; copies are then found by grouping
-    fingerprints, so no record list is ever shuffled.
+    Each response is summarised by its record count and the XOR of a 64-bit
+    hash of every record (position included), an aggregate Spark combines
+    partially, so no record list is ever gathered.  Responses with equal
+    summaries are candidate copies of the earliest one; each candidate is
+    then checked record by record against it, so a hash collision can never
+    report a false copy.
     """
-    per_payload = by_payload(records).groupBy("payload_id").agg(
+    recs = distinct_records(records)
+    fields = [F.col(c) for c in _RECORD_FIELDS]
+    summary = recs.groupBy("payload_id").agg(
         F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("n"),
-        F.sha2(
-            F.to_json(F.array_sort(F.collect_list(F.struct(*_RECORD_FIELDS)))), 256
-        ).alias("fp"),
+        F.bit_xor(F.xxhash64(*fields)).alias("fp"),
     )
-    w = Window.partitionBy("n", "fp")
-    first = F.min_by("payload_id", F.struct("landed_at", "payload_id")).over(w)
-    return (
-        per_payload.withColumn("original_payload_id", first)
-        .filter(F.col("payload_id") != F.col("original_payload_id"))
-        .select("payload_id", "original_payload_id")
+    cand = _first_by_landing(summary, ["n", "fp"]).filter(
+        F.col("payload_id") != F.col("original_payload_id")
+    )
+    mine = recs.select("payload_id", *fields).join(
+        cand.select("payload_id", "original_payload_id", "n"), "payload_id"
+    )
+    theirs = recs.select(
+        F.col("payload_id").alias("original_payload_id"),
+        *[F.col(c).alias(f"o_{c}") for c in _RECORD_FIELDS],
+    )
+    j = mine.join(
+        theirs,
+        (mine.original_payload_id == theirs.original_payload_id)
+        & (mine.pos == theirs.o_pos),
+    ).drop(theirs.original_payload_id)
+    equal = F.lit(True)
+    for c in _RECORD_FIELDS[1:]:
+        equal = equal & F.col(c).eqNullSafe(F.col(f"o_{c}"))
+    matched = j.groupBy("payload_id", "original_payload_id", "n").agg(
+        F.count(F.when(equal, 1)).alias("n_equal")
+    )
+    return matched.filter(F.col("n_equal") == F.col("n")).select(
+        "payload_id", "original_payload_id"
     )
 
 
 def duplicate_landings(payloads: DataFrame) -> DataFrame:
     """Raw responses landed more than once with the same request and body.
 
-    Bodies are reduced to a SHA-256 digest before the shuffle, so only ids,
-    the request and 32-byte digests move between tasks.
+    Bodies are reduced to a SHA-256 digest and their length before the
+    shuffle, so only ids, the request and 32-byte digests move between
+    tasks.
     """
     keyed = payloads.select(
         "payload_id",
@@ -244,12 +277,8 @@ def duplicate_landings(payloads: DataFrame) -> DataFrame:
         F.sha2("body", 256).alias("fp"),
         F.length("body").alias("len"),
     )
-    w = Window.partitionBy("region_code", "window_start", "window_end", "fp", "len")
-    out = keyed.withColumn("n_copies", F.count(F.lit(1)).over(w)).withColumn(
-        "original_payload_id",
-        F.min_by("payload_id", F.struct("landed_at", "payload_id")).over(w),
-    )
-    return out.filter(F.col("n_copies") >= 2).select(
+    out = _first_by_landing(keyed, ["region_code", "window_start", "window_end", "fp", "len"])
+    return out.select(
         "payload_id",
         "original_payload_id",
         (F.col("payload_id") == F.col("original_payload_id")).alias("is_original"),
@@ -260,7 +289,7 @@ def duplicate_landings(payloads: DataFrame) -> DataFrame:
 def hour_revision_counts(records: DataFrame) -> DataFrame:
     """Per hour and region, how many accepted responses carried it, how many
     distinct demands they gave, and the demand of the newest one."""
-    rows = rows_from_groups(judged_groups(records))
+    rows = rows_from_groups(ranked_groups(records))
     return rows.groupBy("timestamp", "region_code").agg(
         F.count(F.lit(1)).alias("n_payloads"),
         F.count_distinct("demand_mwh").alias("n_demand_values"),

@@ -9,16 +9,16 @@ All grouping carries the record position ``pos`` explicitly and uses
 ``max_by``/``min_by`` on it, never ``first``/``last``, whose result depends
 on the order rows happen to arrive in after a shuffle.
 
-Every per-response step (copy removal, pivot, verdict) groups by keys that
-start with ``payload_id``.  :func:`by_payload` hash-partitions the records on
-``payload_id`` once, and Spark reuses that partitioning for all of them, so
-the whole per-response stage costs one shuffle.  A response holds at most a
-few thousand records, so no partition key is hot.
+No step repartitions by ``payload_id``: copies are removed by grouping on
+(``payload_id``, ``pos``), the pivot groups by response, hour and region
+with partial aggregation before the shuffle, and a response's verdict is one
+more small aggregate over its pivot groups.  A single response holding a
+large share of all records therefore never lands whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions import int_range_ok, parse_hour_label, value_to_int
@@ -47,11 +47,10 @@ def reason_of(rank) -> Column:
     return F.element_at(F.array(*[F.lit(r) for r in REJECT_RULES]), rank)
 
 
-def by_payload(records: DataFrame) -> DataFrame:
-    """Records hash-partitioned by response, with repeated copies of a record
-    (same ``payload_id`` and ``pos``) kept once.  The copy removal reuses the
-    partitioning, so it adds no shuffle."""
-    return records.repartition("payload_id").dropDuplicates(["payload_id", "pos"])
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Records with repeated copies of a record (same ``payload_id`` and
+    ``pos``, which are equal in every column) kept once."""
+    return records.dropDuplicates(["payload_id", "pos"])
 
 
 def check_records(records: DataFrame) -> DataFrame:
@@ -126,29 +125,19 @@ def _pivot_rank() -> Column:
     )
 
 
-def judged_groups(records: DataFrame) -> DataFrame:
-    """Pivot groups of every response with the response's verdict attached.
-
-    Adds ``group_rank`` (first broken rule of the group) and, per response,
-    ``payload_rank`` (first broken rule overall, NULL when it loads),
-    ``payload_records`` and ``payload_bad``.  The window runs on the
-    ``payload_id`` partitioning of :func:`by_payload`, so it adds no shuffle.
-    """
-    groups = pivot_groups(check_records(by_payload(records)))
-    g = groups.withColumn("group_rank", F.least(F.col("record_rank"), _pivot_rank()))
-    w = Window.partitionBy("payload_id")
-    return (
-        g.withColumn("payload_rank", F.min("group_rank").over(w))
-        .withColumn("payload_records", F.sum("n_records").over(w))
-        .withColumn("payload_bad", F.sum("n_bad").over(w))
-    )
+def ranked_groups(records: DataFrame) -> DataFrame:
+    """Pivot groups of every response with ``group_rank``, the first rule the
+    group breaks (NULL when it is clean).  A response loads when none of its
+    groups has a rank."""
+    groups = pivot_groups(check_records(distinct_records(records)))
+    return groups.withColumn("group_rank", F.least(F.col("record_rank"), _pivot_rank()))
 
 
 def hourly_pivot(records: DataFrame) -> DataFrame:
     """Per response, one row per hour and region among its valid records,
     with BIGINT measures, before any choice between responses.  Invalid
     records are dropped here without rejecting their response."""
-    groups = pivot_groups(check_records(by_payload(records))).filter(
+    groups = pivot_groups(check_records(distinct_records(records))).filter(
         F.col("n_kept") > 0
     )
     return groups.select(
@@ -161,11 +150,12 @@ def hourly_pivot(records: DataFrame) -> DataFrame:
     )
 
 
-def verdicts_from_groups(judged: DataFrame) -> DataFrame:
-    """One row per response: ``reason`` (NULL when it loads), its record
-    count, its count of records that break a record rule, and ``landed_at``."""
-    v = judged.groupBy("payload_id").agg(
-        F.min("payload_rank").alias("rank"),
+def verdicts_from_groups(groups: DataFrame) -> DataFrame:
+    """One row per response of ranked pivot groups: ``reason`` (NULL when it
+    loads), its record count, its count of records that break a record rule,
+    and ``landed_at``."""
+    v = groups.groupBy("payload_id").agg(
+        F.min("group_rank").alias("rank"),
         F.sum("n_records").alias("n_records"),
         F.sum("n_bad").alias("n_bad"),
         F.max("landed_at").alias("landed_at"),
@@ -181,13 +171,24 @@ def verdicts_from_groups(judged: DataFrame) -> DataFrame:
 
 def payload_verdicts(records: DataFrame) -> DataFrame:
     """Verdict of every response of ``records`` (see :func:`verdicts_from_groups`)."""
-    return verdicts_from_groups(judged_groups(records))
+    return verdicts_from_groups(ranked_groups(records))
 
 
-def rows_from_groups(judged: DataFrame) -> DataFrame:
+def rejected_ids(groups: DataFrame) -> DataFrame:
+    """Distinct responses with a ranked (broken) pivot group."""
+    return groups.filter(F.col("group_rank").isNotNull()).select("payload_id").distinct()
+
+
+def rows_from_groups(groups: DataFrame) -> DataFrame:
     """Pivoted rows of the responses that load, INT measures, with
-    ``payload_id`` and ``landed_at`` kept for choosing between responses."""
-    return judged.filter(F.col("payload_rank").isNull()).select(
+    ``payload_id`` and ``landed_at`` kept for choosing between responses.
+
+    Rejected responses are removed by an anti join on their ids; at run time
+    adaptive execution broadcasts the id list when it is small."""
+    kept = groups.filter(F.col("n_kept") > 0).join(
+        rejected_ids(groups), "payload_id", "left_anti"
+    )
+    return kept.select(
         "payload_id",
         "landed_at",
         "timestamp",
@@ -200,7 +201,7 @@ def rows_from_groups(judged: DataFrame) -> DataFrame:
 
 def accepted_rows(records: DataFrame) -> DataFrame:
     """Pivoted rows of every response of ``records`` that loads."""
-    return rows_from_groups(judged_groups(records))
+    return rows_from_groups(ranked_groups(records))
 
 
 def newest_rows(rows: DataFrame) -> DataFrame:
@@ -231,7 +232,7 @@ def last_value_wins(records: DataFrame) -> DataFrame:
     """Per (payload_id, period, respondent, type) as written, the raw value
     of the record with the greatest ``pos``, that ``pos`` and the group size.
     NULL keys form groups of their own; nothing is validated."""
-    g = by_payload(records).groupBy("payload_id", "period", "respondent", "type").agg(
+    g = distinct_records(records).groupBy("payload_id", "period", "respondent", "type").agg(
         F.max_by(F.struct("value", "pos"), "pos").alias("last"),
         F.count(F.lit(1)).alias("n_records"),
     )
@@ -250,7 +251,7 @@ def first_seen_labels(records: DataFrame) -> DataFrame:
     """Per (payload_id, period, respondent) as written, the name and units of
     the record with the smallest ``pos`` (NULL labels included), that pos and
     the number of distinct non-NULL names of the group."""
-    g = by_payload(records).groupBy("payload_id", "period", "respondent").agg(
+    g = distinct_records(records).groupBy("payload_id", "period", "respondent").agg(
         F.min_by(
             F.struct(
                 F.col("respondent_name").alias("region_name"),

@@ -2,9 +2,9 @@
 
 One run:
 
-1. pivots every response and judges it (one shuffle on ``payload_id``) and
-   writes the judged groups under the run folder, which cuts the lineage the
-   later steps share;
+1. pivots every response, ranks each pivot group by the first loading rule
+   it breaks, and writes the groups under the run folder, which cuts the
+   lineage the later steps share;
 2. writes the verdicts of rejected responses to the quarantine folder;
 3. picks, per hour and region, the row of the newest accepted response;
 4. merges those rows into the hourly table, rewriting only the dates they
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridflow.functions import parse_hour_label, utc_date
 from gridflow.operators.records import (
-    judged_groups,
+    ranked_groups,
     newest_rows,
     rows_from_groups,
     verdicts_from_groups,
@@ -45,14 +45,15 @@ _GROUP_COLS = [
     "value_units",
     "n_records",
     "n_bad",
-    "payload_rank",
+    "n_kept",
+    "group_rank",
 ]
 
 
 def judge_to(records: DataFrame, folder: str) -> DataFrame:
-    """Write the judged pivot groups of ``records`` to ``folder`` and return
+    """Write the ranked pivot groups of ``records`` to ``folder`` and return
     them read back."""
-    judged_groups(records).select(*_GROUP_COLS).write.mode("overwrite").parquet(folder)
+    ranked_groups(records).select(*_GROUP_COLS).write.mode("overwrite").parquet(folder)
     return records.sparkSession.read.parquet(folder)
 
 

@@ -20,18 +20,31 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
 from gridflow.functions import utc_date
 from gridflow.schemas import (
     DAILY_KEY,
     DAILY_TOTALS_COLUMNS,
+    DAILY_TOTALS_SCHEMA,
     HOURLY_COLUMNS,
     HOURLY_KEY,
+    HOURLY_SCHEMA,
 )
 
 # Provenance columns kept beside the declared hourly columns.
 PROVENANCE = ["payload_id", "landed_at"]
 STORED_HOURLY = HOURLY_COLUMNS + PROVENANCE
+_DATE = StructField("date", DateType())
+STORED_HOURLY_SCHEMA = StructType(
+    [
+        *HOURLY_SCHEMA.fields,
+        StructField("payload_id", LongType()),
+        StructField("landed_at", TimestampType()),
+        _DATE,
+    ]
+)
+STORED_DAILY_SCHEMA = StructType([f for f in DAILY_TOTALS_SCHEMA.fields if f.name != "date"] + [_DATE])
 
 # Above this many touched dates a merge reads the whole table instead of a
 # list of partitions; the list is built on the driver.
@@ -119,7 +132,7 @@ def seed_hourly(hourly_readings: DataFrame, path: str) -> None:
 
 def read_hourly(spark: SparkSession, path: str, with_provenance: bool = False) -> DataFrame:
     """The stored hourly table in its declared columns (plus ``date``)."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(STORED_HOURLY_SCHEMA).parquet(path)
     cols = STORED_HOURLY if with_provenance else HOURLY_COLUMNS
     return df.select(*cols, "date")
 
@@ -168,7 +181,8 @@ def merge_hourly(spark: SparkSession, path: str, incoming: DataFrame, run_dir: s
 
 def publish_staged(spark: SparkSession, staged: str, target: str) -> None:
     """Copy staged date partitions over the target's partitions of those dates."""
-    write_by_date(spark.read.parquet(staged), target, "overwrite")
+    staged_rows = spark.read.parquet(staged)
+    write_by_date(staged_rows, target, "overwrite")
 
 
 def seed_daily(gold: DataFrame, path: str) -> None:
@@ -180,13 +194,14 @@ def seed_daily(gold: DataFrame, path: str) -> None:
 
 def read_daily(spark: SparkSession, path: str, columns=None) -> DataFrame:
     """A daily table in its declared column order."""
-    return spark.read.parquet(path).select(*(columns or DAILY_TOTALS_COLUMNS))
+    reader = spark.read if columns else spark.read.schema(STORED_DAILY_SCHEMA)
+    return reader.parquet(path).select(*(columns or DAILY_TOTALS_COLUMNS))
 
 
 def append_daily(spark: SparkSession, path: str, daily: DataFrame) -> None:
     """Append daily rows whose key the table at ``path`` lacks; existing rows
     never change, so a rerun appends nothing."""
-    existing = spark.read.parquet(path).select(*DAILY_KEY)
+    existing = read_daily(spark, path).select(*DAILY_KEY)
     new = daily.join(existing, DAILY_KEY, "left_anti")
     write_by_date(new.select(*DAILY_TOTALS_COLUMNS), path, "append")
 
