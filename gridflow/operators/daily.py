@@ -164,7 +164,7 @@ def stale_days(hourly: DataFrame, gold: DataFrame) -> DataFrame:
         *DAILY_KEY,
         F.col("total_demand_mwh").alias("stored_demand_mwh"),
         F.col("total_net_generation_mwh").alias("stored_net_generation_mwh"),
-    ).dropDuplicates(DAILY_KEY)
+    ).distinct()
     j = stored.join(current, DAILY_KEY, "inner")
     differs = ~F.col("stored_demand_mwh").eqNullSafe(F.col("current_demand_mwh")) | ~F.col(
         "stored_net_generation_mwh"

@@ -394,7 +394,7 @@ _DATA_COLS = ["region_name", *MEASURES, "value_units"]
 
 
 def _old(hourly: DataFrame) -> DataFrame:
-    return hourly.select(*HOURLY_KEY, *_DATA_COLS).dropDuplicates(HOURLY_KEY)
+    return hourly.select(*HOURLY_KEY, *_DATA_COLS).distinct()
 
 
 def upsert_change_log(incoming: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -44,13 +44,19 @@ def _rank(rule: str) -> int:
 def reason_of(rank) -> Column:
     """Rule name of a 1-based rule rank (NULL stays NULL)."""
     rank = F.col(rank) if isinstance(rank, str) else rank
-    return F.element_at(F.array(*[F.lit(r) for r in REJECT_RULES]), rank)
+    # Guarded: generated code can read a NULL index of element_at over a
+    # literal array as -1 and return the last rule instead of NULL.
+    return F.when(rank.isNotNull(), F.element_at(F.array(*[F.lit(r) for r in REJECT_RULES]), rank))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Records with repeated copies of a record (same ``payload_id`` and
-    ``pos``, which are equal in every column) kept once."""
-    return records.dropDuplicates(["payload_id", "pos"])
+    ``pos``, which are equal in every column) kept once.
+
+    Because copies are equal in every column, a whole-row ``distinct`` keeps
+    the same rows as deduplicating on the key, and it runs as a hash
+    aggregate with map-side combine instead of a sort-based one."""
+    return records.distinct()
 
 
 def check_records(records: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def seed_hourly(hourly_readings: DataFrame, path: str) -> None:
 
     Copies of a key count once; the rows get no provenance.
     """
-    rows = hourly_readings.select(*HOURLY_COLUMNS).dropDuplicates(HOURLY_KEY)
+    rows = hourly_readings.select(*HOURLY_COLUMNS).distinct()
     rows = rows.select(
         *HOURLY_COLUMNS,
         F.lit(None).cast("bigint").alias("payload_id"),
@@ -188,7 +188,7 @@ def publish_staged(spark: SparkSession, staged: str, target: str) -> None:
 def seed_daily(gold: DataFrame, path: str) -> None:
     """Create the stored daily totals table from an existing one; copies of a
     key count once."""
-    rows = gold.select(*DAILY_TOTALS_COLUMNS).dropDuplicates(DAILY_KEY)
+    rows = gold.select(*DAILY_TOTALS_COLUMNS).distinct()
     write_by_date(rows, path, "overwrite")
 
 
