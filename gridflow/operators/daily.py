@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 from gridflow.functions import utc_date
 from gridflow.schemas import DAILY_KEY
 
-_D = F.col("demand_mwh")
-_DF = F.col("demand_forecast_mwh")
-_ERR = F.when(_D.isNotNull() & _DF.isNotNull(), _D.cast("bigint") - _DF.cast("bigint"))
+
+
+def _d() -> Column:
+    return F.col("demand_mwh")
+
+
+def _err() -> Column:
+    # Forecast error of one hour, only when both demand and forecast exist.
+    d, f = F.col("demand_mwh"), F.col("demand_forecast_mwh")
+    return F.when(d.isNotNull() & f.isNotNull(), d.cast("bigint") - f.cast("bigint"))
 
 
 def _with_date(hourly: DataFrame) -> DataFrame:
@@ -35,8 +42,8 @@ def peak_hour_expr() -> Column:
     One packed BIGINT orders by demand and then by earlier hour, so the
     aggregate stays a fixed-width hash aggregate (no struct ordering).
     """
-    packed = _D.cast("bigint") * F.lit(32) + (F.lit(23) - F.hour("timestamp"))
-    return (F.lit(23) - (F.max(packed) - F.max(_D).cast("bigint") * F.lit(32))).cast("int")
+    packed = _d().cast("bigint") * F.lit(32) + (F.lit(23) - F.hour("timestamp"))
+    return (F.lit(23) - (F.max(packed) - F.max(_d()).cast("bigint") * F.lit(32))).cast("int")
 
 
 def totals_aggs() -> list[Column]:
@@ -54,9 +61,9 @@ def daily_totals(hourly: DataFrame) -> DataFrame:
 def daily_demand_stats(hourly: DataFrame) -> DataFrame:
     """Mean and peak demand over the hours that have one, and their count."""
     return _with_date(hourly).groupBy(*DAILY_KEY).agg(
-        F.avg(_D).alias("average_demand_mwh"),
-        F.max(_D).alias("peak_demand_mwh"),
-        F.count(_D).alias("n_demand_hours"),
+        F.avg(_d()).alias("average_demand_mwh"),
+        F.max(_d()).alias("peak_demand_mwh"),
+        F.count(_d()).alias("n_demand_hours"),
     )
 
 
@@ -64,7 +71,7 @@ def daily_peak_hour(hourly: DataFrame) -> DataFrame:
     """UTC hour of the day's peak demand (earliest on a tie) and that demand."""
     return _with_date(hourly).groupBy(*DAILY_KEY).agg(
         peak_hour_expr().alias("peak_hour"),
-        F.max(_D).alias("peak_demand_mwh"),
+        F.max(_d()).alias("peak_demand_mwh"),
     )
 
 
@@ -73,8 +80,8 @@ def daily_forecast_error(hourly: DataFrame) -> DataFrame:
     the hours that have both."""
     return _with_date(hourly).groupBy(*DAILY_KEY).agg(
         _sum("demand_forecast_mwh").alias("total_forecast_mwh"),
-        F.sum(_ERR).alias("forecast_error_mwh"),
-        F.avg(_ERR).alias("average_forecast_error_mwh"),
+        F.sum(_err()).alias("forecast_error_mwh"),
+        F.avg(_err()).alias("average_forecast_error_mwh"),
     )
 
 
@@ -111,12 +118,12 @@ def daily_summary(hourly: DataFrame, ingested_at) -> DataFrame:
     g = _with_date(hourly).groupBy(*DAILY_KEY).agg(
         F.max("region_name").alias("region_name"),
         _sum("demand_mwh").alias("total_demand_mwh"),
-        F.avg(_D).alias("average_demand_mwh"),
-        F.max(_D).alias("peak_demand_mwh"),
+        F.avg(_d()).alias("average_demand_mwh"),
+        F.max(_d()).alias("peak_demand_mwh"),
         peak_hour_expr().alias("peak_hour"),
         _sum("demand_forecast_mwh").alias("total_forecast_mwh"),
-        F.sum(_ERR).alias("forecast_error_mwh"),
-        F.avg(_ERR).alias("average_forecast_error_mwh"),
+        F.sum(_err()).alias("forecast_error_mwh"),
+        F.avg(_err()).alias("average_forecast_error_mwh"),
         _sum("net_generation_mwh").alias("total_net_generation_mwh"),
         _sum("total_interchange_mwh").alias("total_interchange_mwh"),
         F.max("value_units").alias("value_units"),
