@@ -180,9 +180,19 @@ def merge_hourly(spark: SparkSession, path: str, incoming: DataFrame, run_dir: s
 
 
 def publish_staged(spark: SparkSession, staged: str, target: str) -> None:
-    """Copy staged date partitions over the target's partitions of those dates."""
+    """Copy staged date partitions over the target's partitions of those dates.
+
+    Each staged file already holds one date, so the copy writes file for
+    file without another shuffle."""
     staged_rows = spark.read.parquet(staged)
-    write_by_date(staged_rows, target, "overwrite")
+    cols = [c for c in staged_rows.columns if c != "date"] + ["date"]
+    (
+        staged_rows.select(*cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(target)
+    )
 
 
 def seed_daily(gold: DataFrame, path: str) -> None:
