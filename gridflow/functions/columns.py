@@ -88,11 +88,16 @@ def fits_int(c) -> Column:
     return F.coalesce(int_range_ok(c), F.lit(False))
 
 
-def landing_path(root: str, landed_at) -> Column:
+def landing_path(root: str, landed_at, folder=None) -> Column:
     """``root/YYYY/MM/DD/HH/mmss.json`` from the UTC landing time; the
-    zero-padded parts make paths sort by landing time."""
+    zero-padded parts make paths sort by landing time.  With ``folder`` (a
+    column, e.g. the region code) the path is ``root/<folder>/YYYY/...``,
+    so responses of several regions landed at once do not collide."""
+    parts = [F.lit(root.rstrip("/") + "/")]
+    if folder is not None:
+        parts += [_col(folder), F.lit("/")]
     return F.concat(
-        F.lit(root.rstrip("/") + "/"),
+        *parts,
         F.date_format(_col(landed_at), "yyyy/MM/dd/HH/mmss"),
         F.lit(".json"),
     )
