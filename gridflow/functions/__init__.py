@@ -5,6 +5,7 @@ from gridflow.functions.columns import (
     cursor_doc,
     cursor_from_doc,
     fits_int,
+    hour_in_range,
     hour_label,
     int_range_ok,
     landing_path,

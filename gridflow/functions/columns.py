@@ -40,6 +40,22 @@ def parse_hour_label(c) -> Column:
     )
 
 
+def hour_in_range(c, first_hour, last_hour) -> Column:
+    """True when hour label ``c`` names an hour in ``[first_hour, last_hour]``.
+
+    The string bounds come first: valid labels are fixed-width digits, so
+    they sort as their hours do, and a string range is pushed down to the
+    Parquet scan, which skips row groups outside it.  The parse then drops
+    malformed labels that fall inside the bounds.
+    """
+    c = _col(c)
+    lo = first_hour.strftime("%Y-%m-%dT%H")
+    hi = last_hour.strftime("%Y-%m-%dT%H")
+    return c.between(F.lit(lo), F.lit(hi)) & parse_hour_label(c).between(
+        F.lit(first_hour), F.lit(last_hour)
+    )
+
+
 def hour_label(c) -> Column:
     """Timestamp to its hour label, dropping minutes and seconds."""
     return F.date_format(_col(c), HOUR_LABEL_FORMAT)

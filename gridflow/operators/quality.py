@@ -14,7 +14,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridflow.functions import int_range_ok, parse_hour_label, utc_date, value_to_int
+from gridflow.functions import (
+    hour_in_range,
+    int_range_ok,
+    parse_hour_label,
+    utc_date,
+    value_to_int,
+)
 from gridflow.operators.records import (
     distinct_records,
     ranked_groups,
@@ -328,9 +334,8 @@ def region_range_filter(
 ) -> DataFrame:
     """Records of the chosen regions whose hour lies in the inclusive range,
     with the parsed hour added; repeated records stay repeated."""
-    hour = parse_hour_label("period")
-    r = records.withColumn("hour_ts", hour).filter(
-        F.col("hour_ts").between(F.lit(first_hour), F.lit(last_hour))
+    r = records.filter(hour_in_range("period", first_hour, last_hour)).withColumn(
+        "hour_ts", parse_hour_label("period")
     )
     codes = regions.select(F.col("region_code").alias("respondent")).distinct()
     return r.join(codes, "respondent", "left_semi").select(*records.columns, "hour_ts")

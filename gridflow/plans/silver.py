@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.functions import parse_hour_label, utc_date
+from gridflow.functions import hour_in_range, utc_date
 from gridflow.operators.records import (
     ranked_groups,
     newest_rows,
@@ -134,7 +134,6 @@ def backfill_records(
     """Records of the chosen regions and inclusive hour range; records with a
     malformed period or respondent count as outside.  The load then judges
     responses on these records only."""
-    hour = parse_hour_label("period")
     codes = regions.select(F.col("region_code").alias("respondent")).distinct()
-    kept = records.filter(hour.between(F.lit(first_hour), F.lit(last_hour)))
+    kept = records.filter(hour_in_range("period", first_hour, last_hour))
     return kept.join(codes, "respondent", "left_semi").select(*records.columns)
