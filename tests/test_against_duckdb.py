@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import pytest
 
-from gridflow import jobs, sql_checks
+from gridflow import jobs, duckdb_sql
 from tests import compare
 
-CHECKED = sorted(n for n in sql_checks.all_sql() if hasattr(jobs, n))
+CHECKED = sorted(n for n in duckdb_sql.all_sql() if hasattr(jobs, n))
 
 
 def test_every_statement_has_a_job():
-    assert set(CHECKED) == set(sql_checks.all_sql())
+    assert set(CHECKED) == set(duckdb_sql.all_sql())
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -24,4 +24,4 @@ def test_every_statement_has_a_job():
 def test_matches_sql(spark, data_dir, name, folder):
     tables = str(data_dir / folder)
     result = getattr(jobs, name)(spark, tables)
-    assert compare.diff(result, tables, sql_checks.all_sql()[name]) == []
+    assert compare.diff(result, tables, duckdb_sql.all_sql()[name]) == []
