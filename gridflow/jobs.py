@@ -255,7 +255,13 @@ def hourly_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _incoming(spark, folder):
-    return records.incoming_hourly(_records(spark, folder), LOAD_TIME)
+    # The ranked groups feed both the accepted rows and the rejected ids;
+    # writing them once (as the load does) keeps the pivot from running twice.
+    groups = silver_plans.judge_to(
+        _records(spark, folder), f"{new_workspace(spark, 'preview')}/groups"
+    )
+    rows = records.newest_rows(records.rows_from_groups(groups))
+    return rows.withColumn("ingested_at", F.lit(LOAD_TIME).cast("timestamp"))
 
 
 def merge_match(spark: SparkSession, folder: str) -> DataFrame:

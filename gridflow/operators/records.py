@@ -228,7 +228,12 @@ def newest_rows(rows: DataFrame) -> DataFrame:
 
 def incoming_hourly(records: DataFrame, ingested_at) -> DataFrame:
     """The hourly rows a load of ``records`` writes, stamped ``ingested_at``,
-    with the winning ``payload_id`` and ``landed_at`` alongside."""
+    with the winning ``payload_id`` and ``landed_at`` alongside.
+
+    The ranked groups feed two branches (accepted rows and rejected ids) that
+    prune different columns, so Spark evaluates the pivot twice; jobs write
+    the groups once first (:func:`gridflow.plans.silver.judge_to`) and build
+    the rows from that table."""
     return newest_rows(accepted_rows(records)).withColumn(
         "ingested_at", F.lit(ingested_at).cast("timestamp")
     )
