@@ -130,7 +130,7 @@ def duplicate_record_landings(spark: SparkSession, folder: str) -> DataFrame:
 
 def hour_revision_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often accepted responses revised each hour."""
-    return quality.hour_revision_counts(_records(spark, folder))
+    return quality.hour_revision_counts(_accepted_rows(spark, folder, "revisions"))
 
 
 def region_range_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,13 +254,17 @@ def hourly_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 # ---- upsert previews --------------------------------------------------------
 
 
-def _incoming(spark, folder):
+def _accepted_rows(spark, folder, name):
     # The ranked groups feed both the accepted rows and the rejected ids;
     # writing them once (as the load does) keeps the pivot from running twice.
     groups = silver_plans.judge_to(
-        _records(spark, folder), f"{new_workspace(spark, 'preview')}/groups"
+        _records(spark, folder), f"{new_workspace(spark, name)}/groups"
     )
-    rows = records.newest_rows(records.rows_from_groups(groups))
+    return records.rows_from_groups(groups)
+
+
+def _incoming(spark, folder):
+    rows = records.newest_rows(_accepted_rows(spark, folder, "preview"))
     return rows.withColumn("ingested_at", F.lit(LOAD_TIME).cast("timestamp"))
 
 

@@ -25,7 +25,6 @@ from gridflow.operators.records import (
     distinct_records,
     ranked_groups,
     reason_of,
-    rows_from_groups,
 )
 from gridflow.schemas import (
     DAILY_KEY,
@@ -292,10 +291,11 @@ def duplicate_landings(payloads: DataFrame) -> DataFrame:
     )
 
 
-def hour_revision_counts(records: DataFrame) -> DataFrame:
+def hour_revision_counts(rows: DataFrame) -> DataFrame:
     """Per hour and region, how many accepted responses carried it, how many
-    distinct demands they gave, and the demand of the newest one."""
-    rows = rows_from_groups(ranked_groups(records))
+    distinct demands they gave, and the demand of the newest one; ``rows``
+    are the pivoted rows of accepted responses
+    (:func:`gridflow.operators.records.rows_from_groups`)."""
     return rows.groupBy("timestamp", "region_code").agg(
         F.count(F.lit(1)).alias("n_payloads"),
         F.count_distinct("demand_mwh").alias("n_demand_values"),
