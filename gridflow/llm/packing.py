@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.llm.storage import stored
-from gridflow.llm.tokens import WordIds
+from gridflow.llm.tokens import word_ids
 
 # Pieces of one length that are ranked together in one task.
 RANKED_TOGETHER = 10_000
@@ -145,7 +145,7 @@ def document_pieces(df: DataFrame, tokenizer: str, capacity: int, key: str = "do
     kind = dict(df.dtypes)[key]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordIds(tokenizer)
+        words = word_ids(tokenizer)
         for batch in batches:
             rows = []
             for own, t in zip(batch["id"], batch["text"]):

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 from unicodedata import normalize
 
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Words a worker remembers; further new words are encoded each time they occur.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+# Lengths of the word beginnings, in bytes, whose count tables are kept.
+STEMS = (8, 5)
 # str.split() ends a word at these, tokenizers' white space does not.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -67,6 +70,25 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+class _SpacedTotals(dict):
+    """Token counts of pieces of text that follow a space."""
+
+    def __init__(self, counts: PrefixCounts):
+        self.counts = counts
+
+    def __missing__(self, part: str) -> int:
+        core = part.rstrip(_MARKS)
+        if part.isalpha():
+            total = self.counts.word(" " + part)[-1]
+        elif core != part and core.isalpha():
+            total = self[core] + self.counts._word_total(part[len(core) :])
+        else:
+            total = self.counts._count(" " + part)
+        if len(self) < REMEMBERED and len(part) < 200:
+            self[part] = total
+        return total
+
+
 class PrefixCounts:
     """Exact token counts at every prefix of a text, by dynamic programming.
 
@@ -79,7 +101,8 @@ class PrefixCounts:
 
     SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
     # A space with text on both sides always begins a new word.
-    GAP = re.compile(r"(?<=\S) (?=\S)")
+    GAP, SPACE = re.compile(r"(?<=\S) (?=\S)"), re.compile(" ")
+    RUNS = re.compile(r"\s\s|\A\s|\s\Z")
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -92,8 +115,9 @@ class PrefixCounts:
         special = [t["content"] for t in model["added_tokens"] if t["special"]]
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.stems: dict[str, tuple[list, list]] = {}
         self.words: dict[str, int] = {}
-        self.totals: dict[str, int] = {}
+        self.totals = _SpacedTotals(self)
 
     def _pair_holds(self, left: str, right: str) -> bool:
         """Whether merging the letters of both gives back these two tokens."""
@@ -108,8 +132,15 @@ class PrefixCounts:
     def word(self, word: str) -> list[int]:
         """Token counts at each byte of one word, from 0 bytes on."""
         letters = word.encode().decode("latin-1").translate(self.letters)
-        counts, last, pairs = [0], [""], self.pairs
-        for end in range(1, len(letters) + 1):
+        # Words share their beginnings, and so the tables of those.
+        for stem in STEMS:
+            if known := self.stems.get(letters[:stem]):
+                counts, last = known[0].copy(), known[1].copy()
+                break
+        else:
+            counts, last = [0], [""]
+        pairs = self.pairs
+        for end in range(len(counts), len(letters) + 1):
             start = end - 1
             while (token := letters[start:end]) in self.endings:
                 if token in self.vocabulary:
@@ -117,13 +148,15 @@ class PrefixCounts:
                         break
                     if (holds := pairs.get(pair := (last[start], token))) is None:
                         holds = self._pair_holds(*pair)
-                        if len(pairs) < 4 * REMEMBERED:
+                        if len(pairs) < REMEMBERED:
                             pairs[pair] = holds
                     if holds:
                         break
                 start -= 1
             counts.append(counts[start] + 1)
             last.append(token)
+            if end in STEMS and len(self.stems) < REMEMBERED // 4:
+                self.stems[letters[:end]] = counts.copy(), last.copy()
         return counts
 
     def _word_total(self, word: str) -> int:
@@ -133,24 +166,20 @@ class PrefixCounts:
                 self.words[word] = total
         return total
 
-    def _total(self, part: str) -> int:
-        if (total := self.totals.get(part)) is None:
-            total = sum(map(self._word_total, self.SPLIT.findall(part)))
-            if len(self.totals) < REMEMBERED and len(part) < 200:
-                self.totals[part] = total
-        return total
+    def _count(self, text: str) -> int:
+        return sum(map(self._word_total, self.SPLIT.findall(text)))
 
-    def _parts(self, text: str) -> list[str]:
-        """The text cut before spaces at which words surely end."""
-        first, *rest = self.GAP.split(text)
-        return [first, *(" " + part for part in rest)]
+    def _plain(self, text: str) -> int:
+        """Tokens of a text without special strings."""
+        first, *rest = (self.GAP if self.RUNS.search(text) else self.SPACE).split(text)
+        return self._count(first) + sum(map(self.totals.__getitem__, rest))
 
     def total(self, text: str | None) -> int:
         """Tokens of the whole text; special strings count as one token."""
         if not text:
             return 0
         plain = self.special.split(text) if self.special else [text]
-        return len(plain) - 1 + sum(sum(map(self._total, self._parts(p))) for p in plain if p)
+        return len(plain) - 1 + sum(self._plain(p) for p in plain if p)
 
     def table(self, text: str | None) -> np.ndarray:
         """Token counts at every byte prefix of the text, from 0 bytes on.
@@ -175,6 +204,18 @@ class PrefixCounts:
         return text[: int(fits[-1])]
 
 
+@cache
+def word_ids(path: str) -> WordIds:
+    """The worker's own table, kept from task to task."""
+    return WordIds(path)
+
+
+@cache
+def prefix_counts(path: str) -> PrefixCounts:
+    """The worker's own tables, kept from task to task."""
+    return PrefixCounts(path)
+
+
 def token_counts(df: DataFrame, tokenizer: str, limit: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Count the tokens of every whole text.
 
@@ -185,7 +226,7 @@ def token_counts(df: DataFrame, tokenizer: str, limit: int, key: str = "doc_id",
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counts = PrefixCounts(tokenizer)
+        counts = prefix_counts(tokenizer)
         for texts in batches:
             yield pd.Series([counts.total(t) for t in texts], dtype="int64")
 
@@ -201,7 +242,7 @@ def cut_to_budget(df: DataFrame, tokenizer: str, budget: int, text: str = "text"
 
     @F.pandas_udf("string")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counts = PrefixCounts(tokenizer)
+        counts = prefix_counts(tokenizer)
         for texts in batches:
             yield pd.Series([counts.cut(t, budget) for t in texts], dtype="object")
 
