@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridflow.functions import utc_date
 from gridflow.operators.daily import daily_summary, daily_totals
 from gridflow.schemas import DAILY_KEY, DAILY_TOTALS_COLUMNS
-from gridflow.sources.tables import append_daily, upsert_daily, write_by_date
+from gridflow.sources.tables import append_daily, touched_dates, upsert_daily, write_by_date
 
 
 def stamped_totals(hourly: DataFrame, ingested_at: dt.datetime) -> DataFrame:
@@ -48,8 +48,11 @@ def refresh_keys(
     ingested_at: dt.datetime,
 ) -> None:
     """Recompute the totals of the given (date, region_code) keys from the
-    hourly table and replace those daily rows."""
-    rows = hourly.withColumn("date", utc_date("timestamp")).join(
+    hourly table and replace those daily rows.  Where ``hourly`` has the
+    partition column ``date``, only the touched partitions are read."""
+    if "date" not in hourly.columns:
+        hourly = hourly.withColumn("date", utc_date("timestamp"))
+    rows = hourly.filter(F.col("date").isin(touched_dates(keys))).join(
         keys.select(*DAILY_KEY).distinct(), DAILY_KEY, "left_semi"
     )
     gold_refresh(spark, rows.drop("date"), gold_path, run_dir, ingested_at)

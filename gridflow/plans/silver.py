@@ -29,7 +29,7 @@ from gridflow.operators.records import (
     verdicts_from_groups,
 )
 from gridflow.sources.payloads import landed_records, malformed_ids
-from gridflow.sources.tables import merge_hourly
+from gridflow.sources.tables import exists, merge_hourly
 
 _GROUP_COLS = [
     "payload_id",
@@ -58,19 +58,24 @@ def judge_to(records: DataFrame, folder: str) -> DataFrame:
 
 
 def quarantine(verdicts: DataFrame, folder: str, extra: DataFrame | None = None) -> None:
-    """Append rejected responses, with their reason, to the quarantine folder."""
+    """Append rejected responses, with their reason, to the quarantine folder;
+    those that are there already stay as they are."""
     rejected = verdicts.filter(F.col("reason").isNotNull()).select(
         "payload_id", "reason", "n_records", "n_bad", "landed_at"
     )
     if extra is not None:
         rejected = rejected.unionByName(extra)
+    spark = verdicts.sparkSession
+    if exists(spark, folder):
+        known = spark.read.schema(rejected.schema).parquet(folder).select("payload_id")
+        rejected = rejected.join(known, "payload_id", "left_anti")
     rejected.write.mode("append").parquet(folder)
 
 
-def incoming_rows(groups: DataFrame, ingested_at: dt.datetime) -> DataFrame:
-    """The stored-hourly rows a load writes: the newest accepted response's
-    row per key, stamped ``ingested_at``, with provenance and ``date``."""
-    rows = newest_rows(rows_from_groups(groups))
+def incoming_rows(rows: DataFrame, ingested_at: dt.datetime) -> DataFrame:
+    """The stored-hourly rows a load writes: the newest response's row per
+    key, stamped ``ingested_at``, with provenance and ``date``."""
+    rows = newest_rows(rows)
     return rows.withColumn("ingested_at", F.lit(ingested_at).cast("timestamp")).withColumn(
         "date", utc_date("timestamp")
     )
@@ -99,7 +104,15 @@ def load_records(
             "landed_at",
         )
     quarantine(verdicts_from_groups(groups), quarantine_dir, extra)
-    incoming = incoming_rows(groups, ingested_at)
+    return load_rows(spark, rows_from_groups(groups), hourly_path, run_dir, ingested_at)
+
+
+def load_rows(
+    spark: SparkSession, rows: DataFrame, hourly_path: str, run_dir: str, ingested_at: dt.datetime
+) -> list:
+    """Merge pivoted rows of responses into the hourly table; returns the
+    touched dates."""
+    incoming = incoming_rows(rows, ingested_at)
     incoming.write.mode("overwrite").parquet(f"{run_dir}/incoming")
     incoming = spark.read.parquet(f"{run_dir}/incoming")
     return merge_hourly(spark, hourly_path, incoming, run_dir)

@@ -46,9 +46,7 @@ STORED_HOURLY_SCHEMA = StructType(
 )
 STORED_DAILY_SCHEMA = StructType([f for f in DAILY_TOTALS_SCHEMA.fields if f.name != "date"] + [_DATE])
 
-# Above this many touched dates a merge reads the whole table instead of a
-# list of partitions; the list is built on the driver.
-MAX_LISTED_DATES = 20000
+CATALOG_TABLES = ["silver.hourly_readings", "gold.daily_totals", "gold.daily_summary"]
 
 _OLDEST = dt.datetime(1, 1, 1)
 
@@ -60,8 +58,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def create_tables(spark: SparkSession, location: str) -> None:
     """Create the schemas and the hourly and daily tables when absent; safe to
-    run again."""
-    root = location.rstrip("/")
+    run again.
+
+    Their partitions are found in the folders, so the tables show whatever a
+    load wrote there by path."""
+    setting = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        _create_tables(spark, location.rstrip("/"))
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _create_tables(spark: SparkSession, root: str) -> None:
     for schema in ("bronze", "silver", "gold"):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     spark.sql(
@@ -90,6 +100,13 @@ def create_tables(spark: SparkSession, location: str) -> None:
     )
 
 
+def _show_written(spark: SparkSession) -> None:
+    """Let the catalog's tables list their folders anew."""
+    for name in CATALOG_TABLES:
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+
+
 def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows partitioned by their ``date`` column.
 
@@ -107,13 +124,16 @@ def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .partitionBy("date")
         .parquet(path)
     )
+    _show_written(df.sparkSession)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder matches ``path``, which may be a pattern."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    found = p.getFileSystem(conf).globStatus(p)
+    return found is not None and len(found) > 0
 
 
 def seed_hourly(hourly_readings: DataFrame, path: str) -> None:
@@ -143,12 +163,6 @@ def touched_dates(incoming: DataFrame) -> list:
     return sorted(r[0] for r in incoming.select("date").distinct().collect())
 
 
-def _date_filter(df: DataFrame, dates: list) -> DataFrame:
-    if len(dates) > MAX_LISTED_DATES:
-        return df
-    return df.filter(F.col("date").isin(dates))
-
-
 def merge_hourly(spark: SparkSession, path: str, incoming: DataFrame, run_dir: str) -> list:
     """Upsert ``incoming`` (stored hourly columns plus ``date``) into the
     hourly table at ``path``; returns the touched dates.
@@ -161,7 +175,7 @@ def merge_hourly(spark: SparkSession, path: str, incoming: DataFrame, run_dir: s
     dates = touched_dates(incoming)
     if not dates:
         return dates
-    old = _date_filter(read_hourly(spark, path, with_provenance=True), dates)
+    old = read_hourly(spark, path, with_provenance=True).filter(F.col("date").isin(dates))
     cand = old.withColumn("_src", F.lit(0)).unionByName(
         incoming.select(*STORED_HOURLY, "date").withColumn("_src", F.lit(1))
     )
@@ -193,6 +207,7 @@ def publish_staged(spark: SparkSession, staged: str, target: str) -> None:
         .partitionBy("date")
         .parquet(target)
     )
+    _show_written(spark)
 
 
 def seed_daily(gold: DataFrame, path: str) -> None:
@@ -223,7 +238,7 @@ def upsert_daily(spark: SparkSession, path: str, daily: DataFrame, run_dir: str)
     dates = touched_dates(daily)
     if not dates:
         return
-    old = _date_filter(read_daily(spark, path), dates)
+    old = read_daily(spark, path).filter(F.col("date").isin(dates))
     kept = old.join(daily.select(*DAILY_KEY), DAILY_KEY, "left_anti")
     staged = f"{run_dir}/staged_daily"
     write_by_date(kept.unionByName(daily), staged, "overwrite")
