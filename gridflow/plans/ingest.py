@@ -3,9 +3,9 @@
 Ingest: compute each in-scope region's window from its cursor and the
 clock, fetch the window from the API (cut into slices), keep the fetched
 documents under the run folder so they are fetched once, land the
-non-empty ones under ``landing_root/<region>/YYYY/MM/DD/HH/mmss.json``
-without overwriting, and only then move the cursor of every region that
-landed something to its requested end.  A failure before the cursor write
+non-empty ones under ``landing_root/<region>/<slice start>/YYYY/MM/DD/HH/mmss.json``
+without overwriting, and only then move the cursor of every region whose
+non-empty slices all landed to its requested end.  A failure before the cursor write
 leaves the cursors where they were; the next run fetches the same hours,
 lands the same files again (identical content counts as landed) and the
 hourly load's newest-response rule absorbs the repeat.
@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.functions import hour_label
 from gridflow.operators.ingest import ingest_windows
 from gridflow.plans import gold as gold_plans
 from gridflow.plans import silver as silver_plans
@@ -45,14 +46,21 @@ def fetched_payloads(docs: DataFrame, landed_at: dt.datetime) -> DataFrame:
     )
 
 
-def advanced_cursors(cursors: DataFrame, windows: DataFrame, landed: DataFrame) -> DataFrame:
-    """Cursors after a run: a region with at least one landed response moves
-    to the requested end of its window; the others keep their cursor."""
-    moved = windows.join(landed.select("region_code").distinct(), "region_code", "left_semi")
-    moved = moved.select("region_code", F.col("window_end").alias("new"))
-    old = cursors.select("region_code", F.col("last_ingested_utc").alias("old"))
-    j = old.join(moved, "region_code", "full")
-    return j.select("region_code", F.coalesce("new", "old").alias("last_ingested_utc"))
+def read_cursors(spark: SparkSession, path: str) -> DataFrame:
+    """The cursor of each region.  A cursor only moves forward, and a move is
+    appended, so the greatest one counts and a failed write loses nothing."""
+    rows = spark.read.schema(CURSOR_DDL).parquet(path)
+    return rows.groupBy("region_code").agg(F.max("last_ingested_utc").alias("last_ingested_utc"))
+
+
+def moved_cursors(windows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """New cursors of the regions that landed something and had nothing
+    refused: the requested end of their window."""
+    full = outcomes.groupBy("region_code").agg(
+        F.bool_or(F.col("status") == "landed").alias("landed"), F.bool_or(F.col("status") == "refused").alias("refused")
+    )
+    moved = windows.join(full.filter("landed and not refused"), "region_code", "left_semi")
+    return moved.select("region_code", F.col("window_end").alias("last_ingested_utc"))
 
 
 def ingest_cycle(
@@ -68,7 +76,7 @@ def ingest_cycle(
 ) -> DataFrame:
     """One ingest run; returns one row per fetched slice with its landing
     status and path (written under ``run_dir`` and read back)."""
-    cursors = spark.read.schema(CURSOR_DDL).parquet(cursor_path)
+    cursors = read_cursors(spark, cursor_path)
     windows = ingest_windows(regions, cursors, now).select(
         "region_code", "window_start", "window_end"
     )
@@ -81,23 +89,22 @@ def ingest_cycle(
     fetched_payloads(docs, now).write.mode("overwrite").parquet(f"{run_dir}/responses")
     payloads = spark.read.schema(PAYLOAD_SCHEMA).parquet(f"{run_dir}/responses")
 
-    report = landing.land(payloads, landing_root, f"{run_dir}/landing", folder="region_code")
-    landed = payloads.join(
-        report.filter(F.col("status") == "landed").select("payload_id"), "payload_id", "left_semi"
-    )
-    new = advanced_cursors(cursors, windows, landed)
-    new.write.mode("overwrite").parquet(f"{run_dir}/cursors")
-    spark.read.parquet(f"{run_dir}/cursors").write.mode("overwrite").parquet(cursor_path)
+    slices = payloads.withColumn("slice", F.concat_ws("/", "region_code", hour_label("window_start")))
+    report = landing.land(slices, landing_root, f"{run_dir}/landing", folder="slice")
+    outcomes = payloads.select("payload_id", "region_code").join(report.select("payload_id", "status"), "payload_id")
+    moved_cursors(windows, outcomes).write.mode("append").parquet(cursor_path)
     return payloads.select("payload_id", "region_code", "window_start", "window_end").join(
         report.select("payload_id", "status", "path"), "payload_id"
     )
 
 
-def landed_responses(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The responses an ingest run landed (status 'landed')."""
-    payloads = spark.read.schema(PAYLOAD_SCHEMA).parquet(f"{run_dir}/responses")
-    report = spark.read.parquet(f"{run_dir}/landing").filter(F.col("status") == "landed")
-    return payloads.join(report.select("payload_id"), "payload_id", "left_semi")
+def landed_responses(spark: SparkSession, landing_root: str, now: dt.datetime) -> DataFrame:
+    """The responses that ingest runs landed at the clock ``now``, read from
+    their files."""
+    files = f"*/*/{now:%Y/%m/%d/%H/%M%S}.json"
+    if not tables.exists(spark, f"{landing_root.rstrip('/')}/{files}"):
+        return spark.createDataFrame([], "payload_id long, landed_at timestamp, body string")
+    return landing.read_landed(spark, landing_root, files)
 
 
 def incremental_cycle(
@@ -130,7 +137,7 @@ def incremental_cycle(
     )
     silver_plans.load_payloads(
         spark,
-        landed_responses(spark, f"{run_dir}/ingest"),
+        landed_responses(spark, landing_root, now),
         hourly_path,
         f"{run_dir}/silver",
         f"{run_dir}/quarantine",

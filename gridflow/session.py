@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Hour labels, days and landing paths are UTC; pin the session to it."""
+    """Hour labels, days and landing paths are UTC; pin the session to it.
+    JSON documents that repeat a key are valid: the last one counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -48,34 +48,27 @@ def request_slices(windows: DataFrame, hours_per_request: int = 24 * 31) -> Data
     )
 
 
-def _fetcher(url_template: str, api_key: str, timeout: float):
-    # A closure, shipped to the Python workers by value; it needs only the
-    # standard library and pandas there.
+def http_get(url: str, timeout: float) -> tuple[int, str]:
+    """Status and text of one GET request."""
+    import urllib.request
+
+    with urllib.request.urlopen(url, timeout=timeout) as response:
+        return getattr(response, "status", None) or 200, response.read().decode("utf-8")
+
+
+def _fetcher(url_template: str, api_key: str, timeout: float, get):
     def fetch(batches):
         import urllib.parse
-        import urllib.request
-
-        import pandas as pd
 
         key = urllib.parse.quote(api_key or "", safe="")
         for pdf in batches:
-            bodies, statuses = [], []
-            for region, start, end in zip(pdf["region_code"], pdf["start_label"], pdf["end_label"]):
-                url = url_template.format(
-                    region=urllib.parse.quote(region, safe=""), start=start, end=end, api_key=key
+            for i in range(len(pdf)):  # a task holds one response at a time
+                row = pdf.iloc[i : i + 1]
+                region = urllib.parse.quote(row["region_code"].iat[0], safe="")
+                status, body = get(
+                    url_template.format(region=region, start=row["start_label"].iat[0], end=row["end_label"].iat[0], api_key=key), timeout
                 )
-                with urllib.request.urlopen(url, timeout=timeout) as resp:
-                    bodies.append(resp.read().decode("utf-8"))
-                    statuses.append(getattr(resp, "status", None) or 200)
-            yield pd.DataFrame(
-                {
-                    "region_code": pdf["region_code"],
-                    "window_start": pdf["window_start"],
-                    "window_end": pdf["window_end"],
-                    "status": pd.Series(statuses, dtype="int32"),
-                    "body": bodies,
-                }
-            )
+                yield row[["region_code", "window_start", "window_end"]].assign(status=status, body=body).astype({"status": "int32"})
 
     return fetch
 
@@ -86,11 +79,15 @@ def fetch_documents(
     api_key: str | None = None,
     timeout: float = 30.0,
     tasks: int | None = None,
+    get=http_get,
 ) -> DataFrame:
-    """One response document per request row of :func:`request_slices`."""
+    """One response document per request row of :func:`request_slices`.
+
+    ``get`` takes a URL and a timeout and returns status and text; another
+    transport can take its place."""
     n = tasks or requests.sparkSession.sparkContext.defaultParallelism
     spread = requests.repartition(n, "region_code", "window_start")
-    return spread.mapInPandas(_fetcher(url_template, api_key or "", timeout), DOCUMENT_DDL)
+    return spread.mapInPandas(_fetcher(url_template, api_key or "", timeout, get), DOCUMENT_DDL)
 
 
 def range_scan(

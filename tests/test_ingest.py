@@ -54,7 +54,7 @@ def setup(spark, tmp_path):
 
 
 def _cursors(spark, path):
-    return {r.region_code: r.last_ingested_utc for r in spark.read.parquet(path).collect()}
+    return {r.region_code: r.last_ingested_utc for r in ingest.read_cursors(spark, path).collect()}
 
 
 def test_request_slices_cover_the_window_once(spark):
@@ -82,7 +82,7 @@ def test_ingest_lands_non_empty_and_moves_cursor(spark, tmp_path, setup):
         ("AAA", 23, "empty"),
     ]
     landed = [r for r in report if r.status == "landed"][0]
-    assert landed.path == f"{landing_root}/AAA/2025/03/31/23/1000.json"
+    assert landed.path == f"{landing_root}/AAA/2025-03-31T21/2025/03/31/23/1000.json"
     assert _cursors(spark, cursor_path) == {
         "AAA": dt.datetime(2025, 3, 31, 23),
         "CCC": dt.datetime(2025, 3, 31, 23),
@@ -125,3 +125,33 @@ def test_incremental_pass_loads_hourly_and_daily(spark, tmp_path, setup):
         spark, regions, cursor_path, *args, str(tmp_path / "r2"), LOAD, DAILY, hours_per_request=2
     )
     assert sorted(map(tuple, tables.read_daily(spark, gold_path).collect())) == before
+
+
+def test_every_slice_lands_and_a_refused_one_holds_the_cursor(spark, tmp_path, setup):
+    regions, cursor_path, template = setup
+    for start in ("21", "22", "23"):
+        name = f"2025-03-31T{start}_2025-03-31T{start}.json"
+        (tmp_path / "api" / "AAA" / name).write_text(_doc([_rec(f"2025-03-31T{start}", "D", int(start))]))
+    root = tmp_path / "landing"
+    other = root / "AAA/2025-03-31T22/2025/03/31/23/1000.json"
+    other.parent.mkdir(parents=True)
+    other.write_text("another response")
+
+    def run(name):
+        rows = ingest.ingest_cycle(
+            spark, regions, cursor_path, NOW, template, str(root), str(tmp_path / name), hours_per_request=1
+        ).collect()
+        return {r.window_start.hour: r.status for r in rows}
+
+    assert run("r1") == {21: "landed", 22: "refused", 23: "landed"}
+    assert _cursors(spark, cursor_path)["AAA"] == dt.datetime(2025, 3, 31, 20)
+    other.unlink()
+    assert run("r2") == dict.fromkeys((21, 22, 23), "landed")
+    assert _cursors(spark, cursor_path)["AAA"] == dt.datetime(2025, 3, 31, 23)
+    assert ingest.landed_responses(spark, str(root), NOW).count() == 3
+
+
+def test_another_transport(spark):
+    w = spark.createDataFrame([("A B", dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1, 2))], "region_code string, window_start timestamp, window_end timestamp")
+    docs = api.fetch_documents(api.request_slices(w, 1), "x:{region}:{start}", get=lambda url, timeout: (203, url.upper()))
+    assert sorted((r.status, r.body) for r in docs.collect()) == [(203, f"X:A%20B:2025-01-01T0{i}") for i in range(3)]
