@@ -4,7 +4,6 @@ from gridflow.functions.columns import (
     HOUR_LABEL_FORMAT,
     cursor_doc,
     cursor_from_doc,
-    fits_int,
     hour_in_range,
     hour_label,
     int_range_ok,

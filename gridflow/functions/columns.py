@@ -81,7 +81,7 @@ def value_to_int(c) -> Column:
             t.rlike(_JSON_DEC_RE),
             F.regexp_extract(t, r"^(-?[0-9]+)", 1).try_cast("bigint"),
         )
-        .when(t.rlike(_JSON_EXP_RE), t.try_cast("double").try_cast("bigint"))
+        .when(t.rlike(_JSON_EXP_RE), t.try_cast("decimal(38,18)").try_cast("bigint"))
         .when(t == F.lit("true"), F.lit(1).cast("bigint"))
         .when(t == F.lit("false"), F.lit(0).cast("bigint"))
         .when(
@@ -99,11 +99,6 @@ def int_range_ok(c) -> Column:
     return c.between(F.lit(INT_MIN), F.lit(INT_MAX))
 
 
-def fits_int(c) -> Column:
-    """NULL-safe form of :func:`int_range_ok`: NULL input gives False."""
-    return F.coalesce(int_range_ok(c), F.lit(False))
-
-
 def landing_path(root: str, landed_at, folder=None) -> Column:
     """``root/YYYY/MM/DD/HH/mmss.json`` from the UTC landing time; the
     zero-padded parts make paths sort by landing time.  With ``folder`` (a

@@ -54,9 +54,9 @@ def distinct_records(records: DataFrame) -> DataFrame:
     ``pos``, which are equal in every column) kept once.
 
     Because copies are equal in every column, a whole-row ``distinct`` keeps
-    the same rows as deduplicating on the key, and it runs as a hash
-    aggregate with map-side combine instead of a sort-based one."""
-    return records.distinct()
+    the same rows as deduplicating on the key.  The records are dealt out by
+    the keys that all pivots group by, so these need no second exchange."""
+    return records.repartition("payload_id", "period", "respondent").distinct()
 
 
 def check_records(records: DataFrame) -> DataFrame:
@@ -142,10 +142,12 @@ def ranked_groups(records: DataFrame) -> DataFrame:
 def hourly_pivot(records: DataFrame) -> DataFrame:
     """Per response, one row per hour and region among its valid records,
     with BIGINT measures, before any choice between responses.  Invalid
-    records are dropped here without rejecting their response."""
-    groups = pivot_groups(check_records(distinct_records(records))).filter(
-        F.col("n_kept") > 0
-    )
+    records are dropped here without rejecting their response.  A region code
+    may be longer than the stored table allows."""
+    checked = check_records(distinct_records(records))
+    invalid = F.greatest("bad_period", F.col("respondent").isNull(), "bad_type", "bad_value")
+    checked = checked.withColumn("record_rank", F.when(invalid, F.lit(1)))
+    groups = pivot_groups(checked).filter(F.col("n_kept") > 0)
     return groups.select(
         "payload_id",
         "timestamp",
@@ -156,6 +158,29 @@ def hourly_pivot(records: DataFrame) -> DataFrame:
     )
 
 
+def pivot_unjudged(records: DataFrame) -> DataFrame:
+    """Per response, one row per hour and region among all records, in the
+    layout of :func:`rows_from_groups`.  Nothing is rejected: a measure is NULL
+    when its last record has no integer value.  Among records that share a
+    ``pos`` the greatest value counts."""
+    v = value_to_int("value")
+    measures = [
+        F.max_by(F.struct(v.alias("v")), F.when(F.col("type") == code, F.struct("pos", v.alias("v"))))["v"].cast("int").alias(name)
+        for code, name in METRIC_COLUMNS.items()
+    ]
+    labels = F.min_by(F.struct("respondent_name", "value_units"), "pos").alias("labels")
+    groups = records.groupBy("payload_id", "period", "respondent").agg(F.max("landed_at").alias("landed_at"), labels, *measures)
+    return groups.select(
+        "payload_id",
+        "landed_at",
+        parse_hour_label("period").alias("timestamp"),
+        F.col("respondent").alias("region_code"),
+        F.col("labels.respondent_name").alias("region_name"),
+        *MEASURES,
+        F.col("labels.value_units").alias("value_units"),
+    )
+
+
 def verdicts_from_groups(groups: DataFrame) -> DataFrame:
     """One row per response of ranked pivot groups: ``reason`` (NULL when it
     loads), its record count, its count of records that break a record rule,
