@@ -24,7 +24,9 @@ from gridflow.llm.tokens import word_ids
 
 # Pieces of one length that are ranked together in one task.
 RANKED_TOGETHER = 10_000
-_FIT_STEPS = 300
+# Documents whose token ids a task holds together.
+DOCUMENTS_AT_ONCE = 500
+_FIT_STEPS = 200
 
 
 def _patterns(present: np.ndarray, capacity: int) -> np.ndarray:
@@ -135,6 +137,13 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "rank", "count", "sequence", "offset"], dtype="int64").sort_values(["length", "rank"])
 
 
+def _pieces(data: bytes, capacity: int, ids: bool) -> Iterator[tuple]:
+    """(piece, start, length, checksum and, if asked for, ids) of one document."""
+    for piece, at in enumerate(range(0, len(data), 4 * capacity)):
+        part = data[at : at + 4 * capacity]
+        yield piece, at // 4, len(part) // 4, zlib.crc32(part), *([part] if ids else [])
+
+
 def document_pieces(df: DataFrame, tokenizer: str, capacity: int, key: str = "doc_id", text: str = "text", ids: bool = False) -> DataFrame:
     """Token ids of each text and an end mark 0, cut after every ``capacity`` ids.
 
@@ -147,14 +156,10 @@ def document_pieces(df: DataFrame, tokenizer: str, capacity: int, key: str = "do
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = word_ids(tokenizer)
         for batch in batches:
-            rows = []
-            for own, t in zip(batch["id"], batch["text"]):
-                all_ids = memoryview(words.of(t) + bytes(4))
-                for at in range(0, len(all_ids), 4 * capacity):
-                    part = all_ids[at : at + 4 * capacity]
-                    rows.append((own, at // (4 * capacity), at // 4, len(part) // 4, zlib.crc32(part), *([bytes(part)] if ids else [])))
-            out = pd.DataFrame(rows, columns=names)
-            yield out.astype({"id": batch["id"].dtype})
+            for at_row in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                part = batch.iloc[at_row : at_row + DOCUMENTS_AT_ONCE]
+                rows = [(own, *piece) for own, t in zip(part["id"], part["text"]) for piece in _pieces(words.of(t) + bytes(4), capacity, ids)]
+                yield pd.DataFrame(rows, columns=names).astype({"id": batch["id"].dtype})
 
     names = ["id", "piece", "start", "length", "ids_crc32", *(["ids"] if ids else [])]
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * ids

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Words a worker remembers; further new words are encoded each time they occur.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 # Lengths of the word beginnings, in bytes, whose count tables are kept.
 STEMS = (8, 5)
 # str.split() ends a word at these, tokenizers' white space does not.
