@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
@@ -39,6 +40,10 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Token ids of white-space-free words, as little-endian 32-bit numbers.
 
@@ -53,11 +58,13 @@ class WordIds(dict):
         core = word.rstrip(_MARKS)
         if core != word and core and core[-1].isalpha():
             ids = self[core] + self[word[len(core) :]]
+        elif word.isascii() and word.isalpha():
+            # One run of letters is one word to the model; its normaliser and splitter would change no more.
+            ids = _packed([t.id for t in self.model.tokenize(word.lower())])
         elif (low := normalize("NFC", word).lower()).isalpha() and "Σ" not in word:
-            # One run of letters is one word to the model; its normaliser and splitter would change nothing.
-            ids = np.array([t.id for t in self.model.tokenize(low.encode().decode("latin-1").translate(self.letters))], "<u4").tobytes()
+            ids = _packed([t.id for t in self.model.tokenize(low.encode().decode("latin-1").translate(self.letters))])
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if len(self) < REMEMBERED and len(word) < 200:
             self[word] = ids
         return ids
