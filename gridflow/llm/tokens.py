@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Words a worker remembers; further new words are encoded each time they occur.
-REMEMBERED = 700_000
+REMEMBERED = 900_000
 # Lengths of the word beginnings, in bytes, whose count tables are kept.
 STEMS = (8, 5)
 # str.split() ends a word at these, tokenizers' white space does not.
@@ -55,12 +55,11 @@ class WordIds(dict):
         self.model, self.letters = self.tokenizer.model, _byte_letters()
 
     def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(_MARKS)
-        if core != word and core and core[-1].isalpha():
-            ids = self[core] + self[word[len(core) :]]
-        elif word.isascii() and word.isalpha():
+        if word.isascii() and word.isalpha():
             # One run of letters is one word to the model; its normaliser and splitter would change no more.
             ids = _packed([t.id for t in self.model.tokenize(word.lower())])
+        elif (core := word.rstrip(_MARKS)) != word and core and core[-1].isalpha():
+            ids = self[core] + self[word[len(core) :]]
         elif (low := normalize("NFC", word).lower()).isalpha() and "Σ" not in word:
             ids = _packed([t.id for t in self.model.tokenize(low.encode().decode("latin-1").translate(self.letters))])
         else:
