@@ -210,14 +210,15 @@ def rejected_ids(groups: DataFrame) -> DataFrame:
     return groups.filter(F.col("group_rank").isNotNull()).select("payload_id").distinct()
 
 
-def rows_from_groups(groups: DataFrame) -> DataFrame:
+def rows_from_groups(groups: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Pivoted rows of the responses that load, INT measures, with
     ``payload_id`` and ``landed_at`` kept for choosing between responses.
 
-    Rejected responses are removed by an anti join on their ids; at run time
-    adaptive execution broadcasts the id list when it is small."""
+    Rejected responses (by default those with a broken group) are removed by an
+    anti join on their ids; at run time adaptive execution broadcasts the id
+    list when it is small."""
     kept = groups.filter(F.col("n_kept") > 0).join(
-        rejected_ids(groups), "payload_id", "left_anti"
+        rejected_ids(groups) if rejected is None else rejected, "payload_id", "left_anti"
     )
     return kept.select(
         "payload_id",

@@ -163,30 +163,36 @@ def touched_dates(incoming: DataFrame) -> list:
     return sorted(r[0] for r in incoming.select("date").distinct().collect())
 
 
+def newest_stored(old: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The newest row per key of two sets of stored hourly rows, by
+    (``landed_at``, ``payload_id``); a row without provenance is oldest, and
+    an incoming row beats an old one of the same response."""
+    columns = [*STORED_HOURLY, "date"]
+    cand = old.select(*columns).withColumn("_src", F.lit(0)).unionByName(
+        incoming.select(*columns).withColumn("_src", F.lit(1))
+    )
+    order = F.struct(
+        F.coalesce("landed_at", F.lit(_OLDEST).cast("timestamp")),
+        F.coalesce("payload_id", F.lit(-(2**63)).cast("bigint")),
+        "_src",
+    )
+    values = [c for c in columns if c not in HOURLY_KEY]
+    merged = cand.groupBy(*HOURLY_KEY).agg(F.max_by(F.struct(*values), order).alias("w"))
+    return merged.select(*HOURLY_KEY, *[F.col(f"w.{c}").alias(c) for c in values])
+
+
 def merge_hourly(spark: SparkSession, path: str, incoming: DataFrame, run_dir: str) -> list:
     """Upsert ``incoming`` (stored hourly columns plus ``date``) into the
     hourly table at ``path``; returns the touched dates.
 
-    Per key the newest row wins, by (``landed_at``, ``payload_id``), a row
-    without provenance being oldest and an incoming row beating a stored row
-    of the same response.  Untouched rows of the touched dates are rewritten
+    Per key the newest row wins (:func:`newest_stored`).  Untouched rows of the touched dates are rewritten
     unchanged; other dates are not read or written.
     """
     dates = touched_dates(incoming)
     if not dates:
         return dates
     old = read_hourly(spark, path, with_provenance=True).filter(F.col("date").isin(dates))
-    cand = old.withColumn("_src", F.lit(0)).unionByName(
-        incoming.select(*STORED_HOURLY, "date").withColumn("_src", F.lit(1))
-    )
-    order = F.struct(
-        F.coalesce("landed_at", F.lit(_OLDEST).cast("timestamp")),
-        F.coalesce("payload_id", F.lit(-(2**63)).cast("bigint")),
-        "_src",
-    )
-    values = [c for c in STORED_HOURLY if c not in HOURLY_KEY] + ["date"]
-    merged = cand.groupBy(*HOURLY_KEY).agg(F.max_by(F.struct(*values), order).alias("w"))
-    merged = merged.select(*HOURLY_KEY, *[F.col(f"w.{c}").alias(c) for c in values])
+    merged = newest_stored(old, incoming)
     staged = f"{run_dir}/staged_hourly"
     write_by_date(merged, staged, "overwrite")
     publish_staged(spark, staged, path)
