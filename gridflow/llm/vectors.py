@@ -1,16 +1,14 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Exact near-duplicate vectors, compared cell by cell.
 
-Each pass draws random hyperplanes and orders the vectors of a label by the
-signs of their projections, read as one long hash.  Similar vectors tend to
-stand close together, so each is compared with the few that follow it.  Links
-of all passes join vectors into groups; inside the groups every pair is then
-compared exactly, so that the number of links is complete.
+Vectors of a label are dealt to the nearest of some pivots.  One that is
+similar to a vector of another cell can't lie far beyond the border between
+the two, so each vector also visits the cells whose border it is close to, and
+every similar pair meets.  Cells that hold many vectors are compared in blocks,
+each pair of blocks in a task of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,12 +17,10 @@ from pyspark.sql import functions as F
 from gridflow.llm.components import connected_components
 from gridflow.llm.storage import stored
 
-PASSES = 16
-WINDOW = 32
-# Neighbours in sort order that are compared in one task at once.
-RUN = 4096
-# Members of a group that are compared with each other in one task.
+# Vectors of a cell, about, and of a block that is compared with another at once.
 BLOCK = 2048
+# Pivots of one label at most; with more vectors the cells grow, and are cut into more blocks.
+PIVOTS = 1024
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -32,89 +28,77 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _with_hashes(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """One row per vector and pass, with the signs of 62 projections."""
-    planes = np.random.default_rng(7).normal(size=(dimensions, PASSES * 62))
-    powers = 1 << np.arange(61, -1, -1, dtype="i8")
-
-    @F.pandas_udf("array<long>")
-    def hashes(batch: pd.Series) -> pd.Series:
-        signs = (_unit(batch) @ planes > 0).reshape(-1, PASSES, 62)
-        return pd.Series(list(signs @ powers))
-
-    return vectors.select("node", "label", "vector", F.posexplode(hashes("vector")).alias("pass", "hash"))
-
-
-def _window_links(vectors: DataFrame, dimensions: int, least: float) -> DataFrame:
-    """Links (node, low) between neighbours in some pass's order."""
-    spark = vectors.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["pass", "label", "hash", "node"]
-    ordered = _with_hashes(vectors, dimensions).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    ordered = stored(ordered.withColumn("at", F.monotonically_increasing_id()), "ordered")
-    # Positions run on from one partition to the next: one row per partition tells where it starts.
-    part = F.shiftright("at", 33)
-    starts, total = [], 0
-    for row in ordered.groupBy(part.alias("part")).count().orderBy("part").collect():
-        starts.append((row["part"], total))
-        total += row["count"]
-    offsets = F.broadcast(spark.createDataFrame(starts, "part long, first long"))
-    ranked = ordered.join(offsets, part == F.col("part")).withColumn("rank", F.col("first") + F.col("at").bitwiseAND((1 << 33) - 1))
-    run = F.floor(F.col("rank") / RUN)
-    # The first rows of a run also close the run before it.
-    runs = F.when(F.col("rank") % RUN < WINDOW, F.array(run, run - 1)).otherwise(F.array(run))
-    runs = ranked.select("pass", "label", "node", "vector", "rank", F.explode(runs).alias("run"))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("rank")
-        units, low = _unit(rows["vector"]), rows["node"].to_numpy("i8").copy()
-        node, kind = low.copy(), rows["label"].to_numpy() * PASSES + rows["pass"].to_numpy()
-        pairs = []
-        for step in range(1, min(WINDOW, len(rows) - 1) + 1):
-            near = (kind[step:] == kind[:-step]) & (np.einsum("ij,ij->i", units[step:], units[:-step]) >= least)
-            pairs.append(np.flatnonzero(near)[:, None] + [0, step])
-        ends = np.concatenate(pairs) if pairs else np.empty((0, 2), int)
-        while len(ends):  # hang all that are linked here on the smallest, and send only that
-            before = low.copy()
-            np.minimum.at(low, ends[:, 0], low[ends[:, 1]])
-            np.minimum.at(low, ends[:, 1], low[ends[:, 0]])
-            if (before == low).all():
-                break
-        moved = low < node
-        return pd.DataFrame({"node": node[moved], "low": low[moved]})
-
-    return runs.groupBy("run").applyInPandas(compare, "node long, low long")
-
-
-def _link_counts(members: DataFrame, least: float) -> DataFrame:
-    """(node, links) over all pairs of the same group; ``copies`` count each.
-
-    Small groups share tasks.  A large one is cut into blocks, and each pair of
-    blocks is compared in a task of its own; only counts leave the tasks.
-    """
-    sizes = members.groupBy("low").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    rows = members.count()
-    dealt = members.join(sizes, "low").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = dealt.select("low", "node", "vector", "copies", "blocks", "block", other)
-    shared = F.pmod(F.xxhash64("low"), F.lit(rows // BLOCK + 1))
-    place = F.when(F.col("blocks") > 1, F.col("low")).otherwise(shared)
-    cells = dealt.select("low", "node", "vector", "copies", "block", place.alias("place"), (F.col("blocks") > 1).alias("large"), F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
-
-    def count(cell: pd.DataFrame) -> pd.DataFrame:
-        nodes, links = [], []
-        for _, rows in cell.groupby("low", sort=False):
-            first, second = rows[rows["block"] == rows["a"]], rows[rows["block"] == rows["b"]]
+def _with_cells(vectors: DataFrame, least: float) -> DataFrame:
+    """Add ``home``, the vector's own cell, and ``visits``, all cells that may
+    hold vectors similar to it, its own included."""
+    sizes = vectors.groupBy("kind").count().where(F.col("count") > BLOCK)
+    share = F.least(F.lit(PIVOTS), F.ceil(F.col("count") / BLOCK)) / F.col("count")
+    chosen = vectors.join(F.broadcast(sizes), "kind").where(F.pmod(F.xxhash64("node", F.lit("pivot")), F.lit(1 << 30)) < share * (1 << 30))
+    pivots = {kind: _unit(rows["vector"]) for kind, rows in chosen.select("kind", "vector").toPandas().groupby("kind")}
+    reach = np.sqrt(max(0.0, 2 - 2 * least))
+
+    @F.pandas_udf("home int, visits array<int>")
+    def cells(kinds: pd.Series, rows: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"home": 0, "visits": [[0]] * len(rows)}, index=rows.index)
+        for kind, own in rows.groupby(kinds):
+            if kind not in pivots:
+                continue
+            centres = pivots[kind]
+            for at in range(0, len(own), 512):
+                part = own.iloc[at : at + 512]
+                near = _unit(part) @ centres.T
+                home = near.argmax(1)
+                apart = np.sqrt(np.maximum(0, 2 - 2 * centres[home] @ centres.T))
+                visits = near >= near.max(1, keepdims=True) - reach * apart - 1e-6
+                visits[np.arange(len(part)), home] = True
+                out.loc[part.index, "home"] = home
+                out.loc[part.index, "visits"] = pd.Series([np.flatnonzero(v) for v in visits], index=part.index)
+        return out
+
+    return vectors.withColumn("cells", cells("kind", "vector")).select("*", "cells.*").drop("cells")
+
+
+def _links(vectors: DataFrame, least: float) -> DataFrame:
+    """(node, links, low): parts of each vector's number of similar ones, itself
+    included and ``copies`` counted each, and links that join all similar ones."""
+    placed = stored(_with_cells(vectors, least), "cells")
+    visitors = placed.select("kind", F.explode("visits").alias("cell"), "node", "vector", "copies")
+    owners = placed.select("kind", F.col("home").alias("cell"), "node", "vector", "copies")
+    blocks = F.ceil(F.count("*") / BLOCK)
+    rows, columns = (side.groupBy("kind", "cell").agg(blocks.alias(name)) for side, name in ((owners, "rows"), (visitors, "columns")))
+    sizes = stored(rows.join(columns, ["kind", "cell"]), "sizes")
+    shared = F.pmod(F.xxhash64("kind", "cell"), F.lit(placed.count() // BLOCK + 1)).cast("string")
+    large = F.col("rows") * F.col("columns") > 1
+
+    def dealt(some: DataFrame, own: str, other: str, visiting: bool) -> DataFrame:
+        """Each vector goes to one block of its side, and meets all of the other."""
+        some = some.join(sizes, ["kind", "cell"]).withColumns({own + "_at": F.pmod(F.xxhash64("node"), F.col(own)), "place": F.when(large, F.concat_ws("/", "kind", "cell")).otherwise(shared)})
+        some = some.withColumn(other + "_at", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+        return some.select("kind", "cell", "node", "vector", "copies", "place", "rows_at", "columns_at", F.lit(visiting).alias("visiting"))
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"node": [], "links": [], "low": []}, dtype="i8")]
+        for _, cell in part.groupby(["kind", "cell"], sort=False):
+            first, second = cell[~cell["visiting"]], cell[cell["visiting"]]
+            if first.empty or second.empty:
+                continue
             near = _unit(first["vector"]) @ _unit(second["vector"]).T >= least
-            nodes.append(first["node"])
-            links.append(near @ second["copies"].to_numpy())
-            if rows["a"].iat[0] != rows["b"].iat[0]:
-                nodes.append(second["node"])
-                links.append(near.T @ first["copies"].to_numpy())
-        return pd.DataFrame({"node": np.concatenate(nodes), "links": np.concatenate(links)})
-
-    found = cells.groupBy("large", "place", "a", "b").applyInPandas(count, "node long, links long")
-    return found.groupBy("node").agg(F.sum("links").alias("links"))
+            nodes = [side["node"].to_numpy("i8") for side in (first, second)]
+            lows = [own.copy() for own in nodes]
+            a, b = np.nonzero(near)
+            while True:  # hang all that are linked here on the smallest, and send only that
+                before = lows[0].copy(), lows[1].copy()
+                np.minimum.at(lows[0], a, lows[1][b])
+                np.minimum.at(lows[1], b, lows[0][a])
+                if (before[0] == lows[0]).all() and (before[1] == lows[1]).all():
+                    break
+            out.append(pd.DataFrame({"node": nodes[0], "links": near @ second["copies"].to_numpy(), "low": lows[0]}))
+            moved = lows[1] < nodes[1]
+            out.append(pd.DataFrame({"node": nodes[1][moved], "links": 0, "low": lows[1][moved]}))
+        return pd.concat(out)
+
+    met = dealt(owners, "rows", "columns", False).union(dealt(visitors, "columns", "rows", True))
+    return met.groupBy("place", "rows_at", "columns_at").applyInPandas(compare, "node long, links long, low long")
 
 
 def near_duplicates(df: DataFrame, least: float, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -135,21 +119,13 @@ def near_duplicates(df: DataFrame, least: float, key: str = "vec_id", vector: st
     # Equal vectors are compared once.
     distinct = rows.where("fine").groupBy("one", "two").agg(F.first("label").alias("label"), F.first("vector").alias("vector"), F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
-    links = None
-    for row in distinct.groupBy(F.size("vector").alias("n")).count().collect():
-        own = _window_links(distinct.where(F.size("vector") == row["n"]), row["n"], least)
-        links = own if links is None else links.union(own)
-    grouped = distinct.select("node", "one", "two", "id", "copies")
-    if links is None:
-        grouped = grouped.select("one", "two", "id", F.lit(0).cast("long").alias("n_links"))
-    else:
-        roots = connected_components(links)
-        roots = stored(roots.union(roots.select(F.col("low").alias("node"), "low").distinct()), "groups")
-        members = distinct.join(roots, "node")
-        least_ids = members.groupBy("low").agg(F.min("id").alias("least"))
-        counts = _link_counts(members.select("low", "node", "vector", "copies"), least)
-        grouped = grouped.join(roots.join(least_ids, "low").join(counts, "node").select("node", "least", "links"), "node", "left")
-        grouped = grouped.select("one", "two", F.coalesce("least", "id").alias("id"), (F.coalesce("links", "copies") - 1).alias("n_links"))
+    kind = F.concat_ws("/", "label", F.size("vector")).alias("kind")
+    links = stored(_links(distinct.select(kind, "node", "vector", "copies"), least), "compared")
+    counts = links.groupBy("node").agg((F.sum("links") - 1).alias("n_links"))
+    roots = connected_components(links.select("node", "low"))
+    grouped = distinct.select("node", "one", "two", "id").join(roots, "node", "left").withColumn("low", F.coalesce("low", "node"))
+    least_ids = grouped.groupBy("low").agg(F.min("id").alias("least"))
+    grouped = grouped.join(least_ids, "low").join(counts, "node").select("one", "two", F.col("least").alias("id"), "n_links")
     linked = rows.where("fine").select("id", "one", "two").join(grouped.withColumnRenamed("id", "component_id"), ["one", "two"])
     out = linked.select("id", "n_links", "component_id").union(alone)
     return out.select(F.col("id").alias(key), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -44,3 +44,19 @@ def test_vector_groups(spark, monkeypatch):
     df = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>, label int")
     assert {r["vec_id"]: tuple(r)[1:] for r in vectors.near_duplicates(df, 0.98).collect()} == want
     assert vectors.near_duplicates(df.limit(0), 0.98).count() == 0
+
+
+def test_copies_that_only_resemble_their_original(spark):
+    rng = np.random.default_rng(5)
+    original = rng.normal(size=64)
+    original /= np.linalg.norm(original)
+    away = rng.normal(size=(5000, 64))
+    away -= np.outer(away @ original, original)
+    away /= np.linalg.norm(away, axis=1)[:, None]
+    copies = 0.982 * original + np.sqrt(1 - 0.982**2) * away
+    others = rng.normal(size=(1000, 64))
+    every = np.concatenate([[original], copies, others / np.linalg.norm(others, axis=1)[:, None]])
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(every)], "vec_id long, embedding array<double>, label int")
+    found = sorted(vectors.near_duplicates(df, 0.98).collect())
+    assert [r["n_links"] for r in found] == ((every @ every.T >= 0.98).sum(1) - 1).tolist()
+    assert [r["component_id"] for r in found] == [0] * 5001 + list(range(5001, 6001))
