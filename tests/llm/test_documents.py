@@ -176,6 +176,22 @@ def test_benchmark_passages(spark):
     assert contamination.contaminated_passages(docs.limit(0), bench).count() == 0
 
 
+def test_reworded_benchmark_passages(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
+    items = [" ".join(rng.choices(words, k=40)) for _ in range(20)]
+    texts = [" ".join(rng.choices(words, k=200)) for _ in range(60)]
+    for i, item in enumerate(items):
+        changed = item.split()
+        places = [39, *rng.sample(range(39), (10, 12, 14, 17)[i % 4])]  # the last word always changes
+        for at in places:
+            changed[at] = rng.choice(words)
+        texts[i] += " " + " ".join(changed) + " " + texts[i + 20]
+    docs, bench = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string"), spark.createDataFrame([*enumerate(items)], "item_id int, text string")
+    found = {(r["doc_id"], m["item"]) for r in contamination.contaminated_passages(docs, bench).collect() for m in r["matches"]}
+    assert found == {(i, i) for i in range(20)}
+
+
 def test_common_words():
     rng = random.Random(6)
     for _ in range(50):
