@@ -19,7 +19,7 @@ MALE = "Mr|Herr|Señor|Monsieur|Signor|господин|г-н|Κύριος|κύ
 FEMALE = "Mrs|Ms|Miss|Frau|Señora|Señorita|Madame|Mme|Signora|госпожа|г-жа|Κυρία|κυρία"
 EITHER = "Dr|Prof"
 _TITLE = f"(?:{MALE}|{FEMALE}|{EITHER})"
-_NAME = r"\p{Lu}[\p{L}’'-]{1,30}"
+_NAME = r"\p{Lu}[\p{L}’'-]{0,29}\p{L}(?<![’']s)"
 
 PERSON = rf"(?<![\p{{L}}\p{{N}}]){_TITLE}\.?[ \xA0]{_NAME}(?:[ \xA0]{_NAME}){{0,2}}"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}"
@@ -27,12 +27,17 @@ IP = r"(?<![\p{L}\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 CARD = r"(?<![\p{L}\p{N}])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\p{L}\p{N}])"
 PHONE = r"(?<![\p{L}\p{N}+])\+?[0-9]{0,3}[ .-]?\([0-9]{2,5}\)[ .-]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}+.-])[0-9]{3}[-.][0-9]{3}[-.][0-9]{4}(?![\p{L}\p{N}])"
 _LABEL = r"(?:password|passwd|pwd|token|secret|api[_-]?key)[ ]?[=:][ ]?[\"']?"
-SECRET = rf"(?i:{_LABEL})[A-Za-z0-9_/+-]{{8,512}}|(?<![\p{{L}}\p{{N}}])AKIA[0-9A-Z]{{16}}(?![\p{{L}}\p{{N}}])"
+# A quoted value ends at its own closing quote, any other at white space or a quote.
+_VALUE = r"""(?:(?<=")[^"\r\n]{8,}(?=")|(?<=')[^'\r\n]{8,}(?=')|[^\s"']{8,})"""
+SECRET = rf"(?i:{_LABEL}){_VALUE}|(?<![\p{{L}}\p{{N}}])AKIA[0-9A-Z]{{16}}(?![\p{{L}}\p{{N}}])"
 ANY = "|".join((EMAIL, SECRET, IP, CARD, PHONE, PERSON))
+_IS_SECRET = rf"^(?:(?i:{_LABEL})|AKIA[0-9A-Z]{{16}}$)"
 # Whatever has an entity has one of these; it is quicker to look for.
 _HINT = rf"[0-9@]|{_TITLE}|(?i:password|passwd|pwd|token|secret|api[_-]?key)"
 
 LATIN, CYRILLIC, GREEK = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω"
+# Symbols of secrets that are replaced too; those that part a token or pad it stay.
+SYMBOLS = "!#$%&*?@^~"
 # Consonants, vowels, and endings of male, female and family names, by script.
 SCRIPTS = {
     "latin": ("bdfgklmnprstv", "aeiou", "en", "ia", "er"),
@@ -54,18 +59,25 @@ def _letter(letters: str, i: str) -> str:
     return f"substr('{letters}', {_byte(i)} % {len(letters)} + 1, 1)"
 
 
-def _scrambled(value: str) -> str:
-    """Other characters of the same class, script and case in each place."""
-    c = f"substr({value}, i, 1)"
-    return f"""array_join(transform(sequence(1, greatest(1, length({value}))), i -> case
-        when {c} rlike '[0-9]' then cast({_byte('i')} % 10 as string)
-        when {value} rlike '^[0-9a-f]+$' then {_letter('abcdef', 'i')}
-        when {c} rlike '[a-z]' then {_letter(LATIN, 'i')}
-        when {c} rlike '[A-Z]' then upper({_letter(LATIN, 'i')})
-        when {c} rlike '\\\\p{{IsCyrillic}}' then {_letter(CYRILLIC, 'i')}
-        when {c} rlike '\\\\p{{IsGreek}}' then {_letter(GREEK, 'i')}
-        when {c} rlike '\\\\p{{L}}' then {_letter(LATIN, 'i')}
-        else {c} end), '')"""
+def _scrambled(value: str, symbols: str = "") -> str:
+    """Other characters of the same class, script and case in each place;
+    symbols stay, unless ``symbols`` has them."""
+    other = f"when instr('{symbols}', c) > 0 then {_letter(symbols, 'i + 1')}" if symbols else ""
+    return f"""element_at(transform(array({value} rlike '^[0-9a-f]+$'), hex -> array_join(transform(split({value}, ''), (c, i) -> case
+        when c rlike '[0-9]' then cast({_byte('i + 1')} % 10 as string)
+        when hex then {_letter('abcdef', 'i + 1')}
+        when c rlike '[a-z]' then {_letter(LATIN, 'i + 1')}
+        when c rlike '[A-Z]' then upper({_letter(LATIN, 'i + 1')})
+        when c rlike '\\\\p{{IsCyrillic}}' then {_letter(CYRILLIC, 'i + 1')}
+        when c rlike '\\\\p{{IsGreek}}' then {_letter(GREEK, 'i + 1')}
+        when c rlike '\\\\p{{L}}' then {_letter(LATIN, 'i + 1')}
+        {other} else c end), '')), 1)"""
+
+
+def _secret() -> str:
+    """Later draws are longer, so that secrets of few characters never run out."""
+    longer = f"if(draw = 0, '', array_join(transform(sequence(1, greatest(draw, 1)), i -> {_letter(LATIN, '64 - i')}), ''))"
+    return f"concat({_scrambled('value', SYMBOLS)}, {longer})"
 
 
 def _invented_name() -> str:
@@ -94,7 +106,7 @@ def _surrogate() -> str:
         when 'ip' then concat_ws('.', {', '.join(f"{_byte(str(i))} % 254 + 1" for i in range(1, 5))})
         when 'phone' then {digits}
         when 'card' then {card}
-        when 'secret' then if(value like 'AKIA%', concat('AKIA', substr({_scrambled('value')}, 5)), {_scrambled('value')})
+        when 'secret' then if(value like 'AKIA%', concat('AKIA', substr({_scrambled('value')}, 5)), {_secret()})
         else {_invented_name()} end"""
 
 
@@ -106,7 +118,7 @@ def _parts(raw: str) -> str:
     digits = f"regexp_replace({raw}, '[^0-9]', '')"
     secret = f"regexp_replace({raw}, {_quoted('^(?i:' + _LABEL + ')')}, '')"
     return f"""case
-        when {raw} rlike {_quoted('^(?:' + SECRET + ')$')} then {one.format('secret', secret)}
+        when {raw} rlike {_quoted(_IS_SECRET)} then {one.format('secret', secret)}
         when {raw} like '%@%' then {one.format('email', f'lower({raw})')}
         when {raw} rlike {_quoted('^(?:' + IP + ')$')} then {one.format('ip', raw)}
         when {raw} rlike {_quoted('^(?:' + CARD + ')$')} then {one.format('card', digits)}
@@ -121,7 +133,7 @@ def _rendered(raw: str, known: str) -> str:
     label = f"regexp_extract({raw}, {_quoted('^(?i:' + _LABEL + ')')}, 0)"
     digit = f"substr(element_at({found}, 1), length(regexp_replace(left({raw}, i), '[^0-9]', '')), 1)"
     return f"""case
-        when {raw} rlike {_quoted('^(?:' + SECRET + ')$')} then concat({label}, element_at({found}, 1))
+        when {raw} rlike {_quoted(_IS_SECRET)} then concat({label}, element_at({found}, 1))
         when {raw} like '%@%' or {raw} rlike {_quoted('^(?:' + IP + ')$')} then element_at({found}, 1)
         when {raw} rlike '^[+0-9(. -]' then array_join(transform(sequence(1, length({raw})), i -> if(substr({raw}, i, 1) rlike '[0-9]', {digit}, substr({raw}, i, 1))), '')
         else concat({name}, if(substr({raw}, length({name}) + 1) = upper(substr({raw}, length({name}) + 1)), upper(array_join({found}, ' ')), initcap(array_join({found}, ' ')))) end"""

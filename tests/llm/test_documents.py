@@ -150,6 +150,20 @@ def test_surrogates(spark):
     assert surrogates.replace_personal_data(docs.limit(0), "key").count() == 0
 
 
+def test_whole_secrets_are_replaced(spark):
+    # Made-up credentials: dotted, long, with symbols, of symbols only, quoted with spaces.
+    secrets = ["eyJhbGciOi.eyJzdWIiOi.SflKxwRJSM", "k3Y" * 1000, "p@ss!w0rd#Long", "!!!!!!!!", "naïve𝒳pass.word"]
+    texts = [f"token={s} stays" for s in secrets] + ['password="correct horse\'s battery" stays', "secret: 'abcdefgh$ijkl' stays"]
+    out = surrogates.replace_personal_data(spark.createDataFrame([*enumerate(texts)], "id int, text string"), "key")
+    for row in out.collect():
+        before, after = texts[row["id"]], row["text"]
+        assert after.endswith(" stays") and after[:6] == before[:6] and after != before
+        assert not set(re.findall(r"\w{3,}", before)) & set(re.findall(r"\w{3,}", after)) - {"token", "password", "secret", "stays"}
+    text = {r["id"]: r["text"] for r in out.collect()}
+    assert re.fullmatch(r"token=\w{10}\.\w{10}\.\w{10} stays", text[0]) and len(text[1]) == len(texts[1])
+    assert re.fullmatch(r'password="[a-z]{7} [a-z]{5}\'[a-z] [a-z]{7}" stays', text[5])
+
+
 def test_surrogates_stay_distinct(spark):
     values = spark.range(3000).selectExpr("'family' as kind", "concat('name', id) as value")
     table = surrogates.surrogate_table(values, "key").toPandas()
