@@ -2,7 +2,8 @@
 
 Entities are found with patterns, and each distinct one gets one surrogate in
 the whole corpus, drawn from a keyed hash: the same person, number or address
-keeps the same stand-in everywhere.  Surrogates keep gender, script, case,
+keeps the same stand-in everywhere.  People are found by their titles, and then
+by their bare names in the same text.  Surrogates keep gender, script, case,
 length and punctuation.  All draws are checked against each other and against
 the real values; entities whose draw is taken draw again.
 """
@@ -131,14 +132,25 @@ def _rendered(raw: str, known: str) -> str:
     found = f"transform({_parts(raw)}, p -> element_at({known}, concat(p.kind, ' ', p.value)))"
     name = f"regexp_extract({raw}, {_quoted('^' + _TITLE + r'[.]?[ \xA0]')}, 0)"
     label = f"regexp_extract({raw}, {_quoted('^(?i:' + _LABEL + ')')}, 0)"
+    bare = f"coalesce({', '.join(f"element_at({known}, concat('{kind} ', lower({raw})))" for kind in ('family', 'male', 'female', 'given'))}, {raw})"
     digit = f"substr(element_at({found}, 1), length(regexp_replace(left({raw}, i), '[^0-9]', '')), 1)"
     return f"""case
         when {raw} rlike {_quoted(_IS_SECRET)} then concat({label}, element_at({found}, 1))
         when {raw} like '%@%' or {raw} rlike {_quoted('^(?:' + IP + ')$')} then element_at({found}, 1)
         when {raw} rlike '^[+0-9(. -]' then array_join(transform(sequence(1, length({raw})), i -> if(substr({raw}, i, 1) rlike '[0-9]', {digit}, substr({raw}, i, 1))), '')
+        when not {raw} rlike {_quoted('[ \xA0]')} then if({raw} = upper({raw}), upper({bare}), initcap({bare}))
         else concat({name}, if(substr({raw}, length({name}) + 1) = upper(substr({raw}, length({name}) + 1)), upper(array_join({found}, ' ')), initcap(array_join({found}, ' ')))) end"""
 
 
+def _with_names(known: str) -> str:
+    """SQL for the pattern of all entities and of the bare names in ``known``."""
+    names = f"transform(filter(map_keys({known}), k -> k rlike '^(male|female|given|family) '), k -> substr(k, instr(k, ' ') + 1))"
+    # Longer names come first, so that none is taken for its beginning.
+    either = f"array_join(sort_array(array_distinct({names}), false), '|')"
+    before, after = _quoted(ANY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"), _quoted(r")(?![\p{L}\p{N}])")
+    return f"if({either} = '', {_quoted(ANY)}, concat({before}, {either}, {after}))"
+
+
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """One surrogate for each distinct (kind, value) of ``entities``.
 
@@ -172,6 +184,7 @@ def replace_personal_data(df: DataFrame, key: str, text: str = "text", count: st
     """
     columns = df.columns
     digest, known, found = (free_name(df, n) for n in ("digest", "known", "found"))
+    pattern = free_name(df, "pattern")
     own = f"`{text}`"
     has = F.expr(f"coalesce({own} rlike {_quoted(_HINT)} and {own} rlike {_quoted(ANY)}, false)")
     without, having = df.where(~has), df.where(has)
@@ -182,8 +195,9 @@ def replace_personal_data(df: DataFrame, key: str, text: str = "text", count: st
     by_text = parts.join(table, ["kind", "value"]).groupBy(F.col("digest").alias(digest)).agg(
         F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "kind", "value"), "surrogate"))).alias(known)
     )
-    joined = having.withColumns({digest: F.md5(own), found: matches}).join(by_text, digest)
-    between = f"split({own}, {_quoted(ANY)}, -1)"
+    joined = having.withColumn(digest, F.md5(own)).join(by_text, digest).withColumn(pattern, F.expr(_with_names(known)))
+    joined = joined.withColumn(found, F.expr(f"regexp_extract_all({own}, {pattern}, 0)"))
+    between = f"split({own}, {pattern}, -1)"
     stand_ins = f"transform({found}, raw -> {_rendered('raw', known)})"
     replaced = F.expr(f"array_join(flatten(zip_with({between}, {stand_ins}, (before, found) -> array(before, found))), '')")
     extra = [] if count is None else [F.size(found).alias(count)]

@@ -164,6 +164,16 @@ def test_whole_secrets_are_replaced(spark):
     assert re.fullmatch(r'password="[a-z]{7} [a-z]{5}\'[a-z] [a-z]{7}" stays', text[5])
 
 
+def test_bare_names_follow_titled_ones(spark):
+    # Made-up people.
+    texts = ["Smith came. Mr. John Smith's dog saw John Smith, and SMITH's car; Johnson and a smith stayed. Ms. Ann Smith-Lee: Smith-Lee, Ann.", "Smith and John have no title here, call 612-555-4887"]
+    out = {r["id"]: r for r in surrogates.replace_personal_data(spark.createDataFrame([*enumerate(texts)], "id int, text string"), "key", count="n").collect()}
+    form = re.fullmatch(r"(\w+) came\. Mr\. (\w+) (\w+)'s dog saw (\w+) (\w+), and (\w+)'s car; Johnson and a smith stayed\. Ms\. (\w+) (\w+): (\w+), (\w+)\.", out[0]["text"])
+    assert form and form[1] == form[3] == form[5] == form[6].capitalize() != "Smith" and form[2] == form[4] != "John"
+    assert form[6].isupper() and (form[7], form[8]) == (form[10], form[9]) and out[0]["n"] == 8
+    assert out[1]["text"].startswith("Smith and John have no title here, call ") and out[1]["n"] == 1
+
+
 def test_surrogates_stay_distinct(spark):
     values = spark.range(3000).selectExpr("'family' as kind", "concat('name', id) as value")
     table = surrogates.surrogate_table(values, "key").toPandas()
