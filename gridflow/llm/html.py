@@ -1,7 +1,9 @@
 """Main text of web pages by the distribution of text over their lines.
 
-Markup is stripped so that each block element becomes a line; lines of menus,
-forms, notices and the like stay as empty lines.  Text lengths are summed over
+Markup is stripped so that each block element with text becomes a line; menus,
+forms, notices and the like are left out, unless they turn out to hold the
+article itself.  A marked article counts as such when it holds most of the
+text.  Elsewhere text lengths are summed over
 a sliding window of lines: where the sum surges the article begins, where it
 falls to nothing it ends, and the text in between is kept.
 """
@@ -44,75 +46,136 @@ HINTS = frozenset(
     "pagination popup promo promotion reactions recommended related replies reply respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Words of readers' answers, which can be longer than the article.
+ANSWERS = frozenset("comment comments disqus reactions replies reply respond".split())
+# Elements that hold no article even if a page has little other text.
+NEVER = frozenset("aside button dialog footer menu nav".split())
+# Share of the text that makes an element the page's frame, and the same for readers' answers.
+FRAME, ANSWERS_FRAME = 0.5, 0.9
 OUTSIDE_HINTS = frozenset("header masthead topbar".split())
 _SAME = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
 
 
-def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
+def _frame_share(name: str, attributes: str, in_article: bool) -> float:
+    """0 for plain elements; for those that look like boilerplate, the share of
+    the text above which they are a frame around the article instead."""
     if name in BOILERPLATE or name == "header" and not in_article:
-        return True
+        return 1.0 if name in NEVER else FRAME
     if not attributes or name in ("body", "html", "main"):
-        return False
+        return 0.0
     words = {w for m in _HINT.findall(attributes) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m).lower())}
-    return bool(words & HINTS or words & OUTSIDE_HINTS and not in_article or _HIDDEN.search(_HINT.sub("", attributes)))
+    if words & ANSWERS:
+        return ANSWERS_FRAME
+    return FRAME if words & HINTS or words & OUTSIDE_HINTS and not in_article or _HIDDEN.search(_HINT.sub("", attributes)) else 0.0
+
+
+class _Page:
+    """The elements of a page, parents first, and its text in order."""
+
+    def __init__(self, html: str):
+        self.names, self.parents, self.shares, self.own = [""], [0], [0.0], [0]
+        # (text, element, length outside of links); no text where a line ends.
+        self.parts: list[tuple[str | None, int, int]] = []
+        stack = [0]
+        articles = links = at = 0
+        for tag in [*_TAG.finditer(html), None]:
+            if part := html[at : tag.start() if tag else None]:
+                weight = 0 if links else len(part.strip())
+                self.own[stack[-1]] += weight
+                self.parts.append((part, stack[-1], weight))
+            if not tag:
+                break
+            at = tag.end()
+            name = (tag[3] or tag[6] or "").lower()
+            if not name:
+                continue
+            if name in BLOCKS:
+                self.parts.append((None, 0, 0))
+            elif name in SPACES:
+                self.parts.append((" ", stack[-1], 0))
+            depth = None
+            if tag[2] or tag[5]:
+                depth = next((i for i in range(len(stack) - 1, 0, -1) if self.names[stack[i]] == name), None)
+            elif name in BLOCKS or name in _SAME:
+                ends = {"p"} if name not in _SAME else {"p", name, *({"dt", "dd"} if name in ("dt", "dd") else ())}
+                for i in range(len(stack) - 1, 0, -1):
+                    open_name = self.names[stack[i]]
+                    if open_name in ends and name not in VOID:
+                        depth = i
+                        break
+                    if open_name in BLOCKS and (name not in _SAME or open_name in _SAME[name]):
+                        break
+            if depth is not None:
+                for element in stack[depth:]:
+                    articles -= self.names[element] in ("article", "main")
+                    links -= self.names[element] == "a"
+                del stack[depth:]
+            if not (tag[2] or tag[5]) and name not in VOID:
+                self.shares.append(_frame_share(name, tag[4] or tag[7] or "", articles > 0))
+                self.names.append(name)
+                self.parents.append(stack[-1])
+                self.own.append(0)
+                stack.append(len(self.names) - 1)
+                articles += name in ("article", "main")
+                links += name == "a"
+        self.parts.append((None, 0, 0))
+        self.held = self.own.copy()
+        for i in range(len(self.held) - 1, 0, -1):
+            self.held[self.parents[i]] += self.held[i]
+
+    def inside(self, starts) -> list[bool]:
+        """Whether each element is, or lies in, one for which ``starts`` holds."""
+        out = [False]
+        for i in range(1, len(self.names)):
+            out.append(out[self.parents[i]] or starts(i))
+        return out
+
+    def article(self) -> int | None:
+        """The marked element with the most text, if no more text lies outside
+        of marked elements and boilerplate."""
+        for kind in ("article", "main"):
+            marked = [i for i, name in enumerate(self.names) if name == kind]
+            if not marked:
+                continue
+            best = max(marked, key=self.held.__getitem__)
+            around = self.around(best)
+            other = self.inside(lambda i: self.names[i] == kind or self.shares[i] > 0 and i not in around)
+            if self.held[best] >= sum(n for n, out in zip(self.own, other) if not out):
+                return best
+        return None
+
+    def around(self, element: int) -> set[int]:
+        """The element and all that it lies in."""
+        out = {element}
+        while element:
+            out.add(element := self.parents[element])
+        return out
+
+    def boilerplate(self) -> list[bool]:
+        """Whether each element is left out."""
+        if not any(self.shares):
+            return [False] * len(self.names)
+        best = self.article()
+        around = set() if best is None else self.around(best)
+        within = self.inside(lambda i: best is None or i == best)
+        whole = self.held[best or 0]
+        return self.inside(lambda i: self.shares[i] > 0 and i not in around and not (within[i] and self.held[i] > self.shares[i] * whole))
 
 
 def lines(html: str) -> list[tuple[str, int, bool]]:
-    """(text, length outside of links, in a marked article) of each line."""
-    out: list[tuple[str, int, bool]] = []
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each begins boilerplate
-    skipped = articles = links = weight = 0
-    text: list[str] = []
-
-    def close(depth: int) -> None:
-        nonlocal skipped, articles, links
-        for name, boilerplate in stack[depth:]:
-            skipped -= boilerplate
-            articles -= name in ("article", "main")
-            links -= name == "a"
-        del stack[depth:]
-
-    def end_line() -> None:
-        nonlocal weight
-        out.append((" ".join(unescape("".join(text)).split()), weight, articles > 0))
-        text.clear()
-        weight = 0
-
-    at = 0
-    for tag in [*_TAG.finditer(html), None]:
-        part = html[at : tag.start() if tag else None]
-        if part and not skipped:
+    """(text, length outside of links, in a marked article) of each line with text."""
+    page = _Page(html)
+    skipped, marked = page.boilerplate(), page.inside(lambda i: page.names[i] in ("article", "main"))
+    out, text, weight, inside = [], [], 0, False
+    for part, element, length in page.parts:
+        if part is None:
+            if text and (line := " ".join(unescape("".join(text)).split())):
+                out.append((line, weight, inside))
+            text, weight = [], 0
+        elif not skipped[element]:
             text.append(part)
-            weight += 0 if links else len(part.strip())
-        if not tag:
-            break
-        at = tag.end()
-        name = (tag[3] or tag[6] or "").lower()
-        if not name:
-            continue
-        if name in BLOCKS:
-            end_line()
-        elif name in SPACES:
-            text.append(" ")
-        if tag[2] or tag[5]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                close(depth)
-        elif name not in VOID:
-            if name in BLOCKS or name in _SAME:
-                ends = {"p"} if name not in _SAME else {"p", name, *({"dt", "dd"} if name in ("dt", "dd") else ())}
-                for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] in ends:
-                        close(i)
-                        break
-                    if stack[i][0] in BLOCKS and (name not in _SAME or stack[i][0] in _SAME[name]):
-                        break
-            boilerplate = _is_boilerplate(name, tag[4] or tag[7] or "", articles > 0)
-            stack.append((name, boilerplate))
-            skipped += boilerplate
-            articles += name in ("article", "main")
-            links += name == "a"
-    end_line()
+            weight += length
+            inside = marked[element]
     return out
 
 
@@ -123,16 +186,16 @@ def main_text(html: str | None) -> str:
     in links doesn't, and a surge needs a window of some length.
     """
     found = lines(html or "")
-    if marked := any(inside and text for text, _, inside in found):
-        weights = np.array([len(text) if inside else 0 for text, _, inside in found])
-    else:
-        weights = np.array([weight if text else 0 for text, weight, _ in found])
-    ahead = np.convolve(weights, np.ones(WINDOW, int))[WINDOW - 1 :]
-    surge = 0 if marked else min(SURGE, ahead.max(initial=0) // 2)
+    marked = [(text, weight) for text, weight, inside in found if inside]
+    if marked:
+        return "\n\n".join(text for text, _ in marked)
+    weights = np.array([weight for _, weight, _ in found], int)
+    ahead = np.convolve(weights, np.ones(WINDOW, int))[WINDOW - 1 :] if found else weights
+    surge = min(SURGE, ahead.max(initial=0) // 2)
     kept, reading = [], False
-    for (text, _, inside), weight, total in zip(found, weights, ahead):
-        reading = total > 0 and (reading or total > surge)
-        if reading and text and (weight or not marked):
+    for (text, weight, _), total in zip(found, ahead):
+        reading = total > 0 and (reading or weight > 0 and total > surge)
+        if reading:
             kept.append(text)
     return "\n\n".join(kept)
 

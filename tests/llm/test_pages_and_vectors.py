@@ -20,6 +20,21 @@ def test_text_surges_where_no_article_is_marked():
     assert html.main_text(page) == " ".join(["word"] * 60) + "\n\nand a short end"
 
 
+def test_frames_around_the_article_are_no_boilerplate():
+    story, more = "word " * 60, "and more " * 20
+    want = story.strip() + "\n\n" + more.strip()
+    body = f"<p>{story}</p><p>{more}</p>"
+    comments = f"<div id='comments'><article class='comment'>{'I think so. ' * 12}</article>" + f"<article>{'No. ' * 40}</article>" * 5 + "</div>"
+    for page in (
+        f"<div class='layout has-sidebar'>{body}<div class='sidebar'>Other things</div></div>",
+        f"<article class='post category-social'>{body}</article>{comments}",
+        f"<form><div class='ad'>Buy</div><article>{body}</article></form>",
+        f"<form><nav>Menu</nav><div>{body}</div></form>",
+        f"<main><article><div class='share-wrap'>{body}</div></article>{comments}</main>",
+    ):
+        assert html.main_text(page).startswith(want) and "Buy" not in html.main_text(page) and "No." not in html.main_text(page)
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p"), (4, "<article>" + "<p>x" * 20_000), (4, "no markup"), (None, "<script>never closed")]
     out = html.extract_text(spark.createDataFrame(rows, "page_id long, html string"))
