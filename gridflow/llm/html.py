@@ -187,7 +187,7 @@ def main_text(html: str | None) -> str:
     """
     found = lines(html or "")
     marked = [(text, weight) for text, weight, inside in found if inside]
-    if marked:
+    if marked and 2 * sum(weight for _, weight in marked) >= sum(weight for _, weight, _ in found):
         return "\n\n".join(text for text, _ in marked)
     weights = np.array([weight for _, weight, _ in found], int)
     ahead = np.convolve(weights, np.ones(WINDOW, int))[WINDOW - 1 :] if found else weights

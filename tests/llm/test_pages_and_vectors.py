@@ -35,6 +35,14 @@ def test_frames_around_the_article_are_no_boilerplate():
         assert html.main_text(page).startswith(want) and "Buy" not in html.main_text(page) and "No." not in html.main_text(page)
 
 
+def test_a_teaser_or_nested_tags_do_not_end_the_article():
+    story = "word " * 60
+    page = f"<div><p>{story}</p></div></div></div><div><div><div><p>A short end.</p></div></div></div>"
+    assert html.main_text(page) == story.strip() + "\n\nA short end."
+    assert html.main_text(page + "<div class='related'><article>Read this too</article></div>") == story.strip() + "\n\nA short end."
+    assert html.main_text(page + "<article>Read this too</article>").startswith(story.strip() + "\n\nA short end.")
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p"), (4, "<article>" + "<p>x" * 20_000), (4, "no markup"), (None, "<script>never closed")]
     out = html.extract_text(spark.createDataFrame(rows, "page_id long, html string"))
