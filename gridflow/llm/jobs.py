@@ -29,12 +29,8 @@ SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "gridflow")
 # A label row's key decides its use: one fifth is never learnt from, one fifth calibrates.
 _FIFTH = "crc32(cast(doc_id as string)) % 5"
 
-# The label table says only whether a text is toxic; these words tell two kinds apart.
-TOXIC_KINDS = {
-    "insult": "toxic = 1 and text rlike '(?i)idiot|moron|loser|clown|stupid'",
-    "contempt": "toxic = 1 and text rlike '(?i)trash|scum|worthless|pathetic|disgusting'",
-    "toxic": "toxic = 1",
-}
+# The label table says only whether a text is toxic; so many kinds are told apart by their terms.
+TOXIC_KINDS = 2
 
 
 def tokenizer_path(name: str) -> str:
@@ -82,7 +78,7 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity probabilities of every document, and whether it counts as toxic."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    chain = toxicity.fit_toxicity(docs, labels.where(f"{_FIFTH} != 0"), TOXIC_KINDS)
+    chain = toxicity.fit_toxicity(docs, labels.where(f"{_FIFTH} != 0"), {"toxic": "toxic = 1"}, kinds=TOXIC_KINDS)
     scores = toxicity.with_toxicity(docs.select("doc_id", "text"), chain)
     kinds = [F.col(k).alias(f"p_{k}") for k in chain.categories]
     return scores.select("doc_id", *kinds, (F.col("toxic") >= TOXIC).alias("is_toxic"))

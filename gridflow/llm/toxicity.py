@@ -131,13 +131,37 @@ def _learner(chain: ToxicityChain, place: int):
     return learn
 
 
-def fit_toxicity(df: DataFrame, labels: DataFrame, categories: dict[str, str], key: str = "doc_id", text: str = "text") -> ToxicityChain:
+def _grouper(chain: ToxicityChain, kinds: int):
+    """Deal the rows of any category to ``kinds`` groups by their strongest
+    term; terms that mostly occur together share a group."""
+
+    def group(part: pd.DataFrame) -> pd.DataFrame:
+        toxic = np.stack(part["truth"]).max(1) > 0
+        x = chain.inputs(part["found"])
+        strengths = x[toxic, :-1] * np.maximum(0, _logistic(x, toxic.astype(float))[:-1])
+        strengths = strengths if strengths.size else np.zeros((len(strengths), 1))
+        leading, has = strengths.argmax(1), strengths.max(1) > 0
+        terms, counts = np.unique(leading[has], return_counts=True)
+        groups, sizes = np.full(strengths.shape[1], -1), np.zeros(kinds, int)
+        for term, n in sorted(zip(terms, counts), key=lambda pair: (-pair[1], pair[0])):
+            holding = strengths[:, term] > 0
+            shared = [(strengths[holding][:, groups == g] > 0).any(1).mean() for g in range(kinds)]
+            groups[term] = np.argmax(shared) if max(shared) > 0.5 else np.argmin(sizes)
+            sizes[groups[term]] += n
+        return pd.DataFrame({"row": part["row"][toxic].to_numpy()[has], "kind": groups[leading[has]]})
+
+    return group
+
+
+def fit_toxicity(df: DataFrame, labels: DataFrame, categories: dict[str, str], key: str = "doc_id", text: str = "text", kinds: int = 0) -> ToxicityChain:
     """Learn the chain from the rows of ``df`` that ``labels`` has by key.
 
     ``categories`` gives the chain's order: each category's name and an SQL
     condition over the labels' columns and ``text``.  At most about
     ``LABELLED_ROWS`` labelled rows are used, so their keys can be broadcast;
-    null keys are left out, null conditions count as false.
+    null keys are left out, null conditions count as false.  ``kinds`` puts so
+    many categories, kind_1 and so on, before the others: groups of the rows of
+    any category by the terms that tell them from the rest.
     """
     known = labels.where(F.col(key).isNotNull())
     share = min(1.0, LABELLED_ROWS / max(1, known.count()))
@@ -155,7 +179,12 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, categories: dict[str, str], k
     # The sample goes to one task per fold: that task learns without the fold, and the last one from all rows.
     sets = F.explode(F.array(*map(F.lit, range(FOLDS + 1)))).alias("without")
     inputs = stored(rows.select(found("text").alias("found"), "truth", "fold", F.array().cast("array<double>").alias("before"), F.monotonically_increasing_id().alias("row")), "inputs")
-    for place in range(len(categories)):
+    if kinds:
+        grouped = inputs.groupBy().applyInPandas(_grouper(chain, kinds), "row long, kind int")
+        own = F.array(*(F.coalesce((F.col("kind") == k).cast("double"), F.lit(0.0)) for k in range(kinds)))
+        inputs = stored(inputs.join(grouped, "row", "left").withColumn("truth", F.concat(own, "truth")).drop("kind"), "inputs")
+        chain.categories[:0] = [f"kind_{k + 1}" for k in range(kinds)]
+    for place in range(len(chain.categories)):
         learned = stored(inputs.select("*", sets).groupBy("without").applyInPandas(_learner(chain, place), "row long, p double, weights array<double>"), "learned")
         last = learned.where("row < 0").first()
         chain.weights.append(np.array(last["weights"]) if last else np.append(np.zeros(len(chain.terms) + place), 0.0))

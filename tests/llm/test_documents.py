@@ -270,3 +270,20 @@ def test_toxicity_on_held_out_rows(spark):
     odd = spark.createDataFrame([(None, None), (1, "")], "doc_id long, text string")
     assert toxicity.with_toxicity(odd, chain).where("bad < 0.5").count() == 2
     assert toxicity.with_toxicity(odd, toxicity.fit_toxicity(odd, labels.limit(0), {"bad": "bad = 1"})).count() == 2
+
+
+def test_toxic_kinds_come_from_the_labelled_rows(spark):
+    # Invented words stand in for abuse.
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(2000)]
+    abuse = ["zorkish", "plumful", "крумпель", "wüstling"]
+    rows = [(i, " ".join([*rng.choices(words, k=60), *([abuse[i % 8]] if i % 8 < 4 else [])]), int(i % 8 < 4)) for i in range(800)]
+    docs, labels = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"), spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, bad int")
+    chain = toxicity.fit_toxicity(docs, labels.where("doc_id % 5 != 0"), {"bad": "bad = 1"}, kinds=2)
+    assert chain.categories == ["kind_1", "kind_2", "bad"]
+    scored = toxicity.with_toxicity(docs.where("doc_id % 5 = 0"), chain).collect()
+    kinds = {(s["doc_id"] % 8 if s["doc_id"] % 8 < 4 else None, s["kind_1"] >= 0.5, s["kind_2"] >= 0.5, s["bad"] >= 0.5) for s in scored}
+    assert len(kinds) == 5 and (None, False, False, False) in kinds
+    assert sorted(k[1:] for k in kinds if k[0] is not None) == [(False, True, True)] * 2 + [(True, False, True)] * 2
+    nothing = toxicity.fit_toxicity(docs, labels.limit(0), {"bad": "bad = 1"}, kinds=2)
+    assert toxicity.with_toxicity(docs, nothing).count() == 800
