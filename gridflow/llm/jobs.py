@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.llm import contamination, html, packing, quality, sharding, simhash, surrogates, tokens, toxicity, vectors
+from gridflow.llm import (
+    collocations,
+    contamination,
+    divergence,
+    html,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    surrogates,
+    tokens,
+    toxicity,
+    vectors,
+)
 from gridflow.sources.tables import read_table
 
 # Words per shingle and most differing bits of linked fingerprints.
@@ -19,6 +33,8 @@ SHINGLE, BITS = 3, 2
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 1024
 COSINE = 0.98
+# Words of a passage that counts as repeated.
+REPEATED_WORDS = 13
 # Least quality score of a document that is kept.
 GOOD = 0.3
 TOXIC = 0.5
@@ -106,3 +122,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality.with_quality(docs.select("doc_id", "text"), quality_model(docs, labels))
     held_out = F.coalesce(F.expr(f"{_FIFTH} = 0"), F.lit(False))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two or three words that stand out most in each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses because an earlier one has them in the
+    same passage, and a checksum of the words it keeps."""
+    cut = repeats.without_repeats(read_table(spark, folder, "documents"), REPEATED_WORDS)
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, part: n + part["end"] - part["start"])
+    return cut.select("doc_id", "n_words", lost.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and in which."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
