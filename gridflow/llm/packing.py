@@ -155,11 +155,14 @@ def document_pieces(df: DataFrame, tokenizer: str, capacity: int, key: str = "do
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = word_ids(tokenizer)
-        for batch in batches:
-            for at_row in range(0, len(batch), DOCUMENTS_AT_ONCE):
-                part = batch.iloc[at_row : at_row + DOCUMENTS_AT_ONCE]
-                rows = [(own, *piece) for own, t in zip(part["id"], part["text"]) for piece in _pieces(words.of(t) + bytes(4), capacity, ids)]
-                yield pd.DataFrame(rows, columns=names).astype({"id": batch["id"].dtype})
+        try:
+            for batch in batches:
+                for at_row in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                    part = batch.iloc[at_row : at_row + DOCUMENTS_AT_ONCE]
+                    rows = [(own, *piece) for own, t in zip(part["id"], part["text"]) for piece in _pieces(words.of(t) + bytes(4), capacity, ids)]
+                    yield pd.DataFrame(rows, columns=names).astype({"id": batch["id"].dtype})
+        finally:
+            words.clear()
 
     names = ["id", "piece", "start", "length", "ids_crc32", *(["ids"] if ids else [])]
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * ids

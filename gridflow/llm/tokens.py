@@ -58,7 +58,7 @@ class WordIds(dict):
         if word.isascii() and word.isalpha():
             # One run of letters is one word to the model; its normaliser and splitter would change no more.
             ids = _packed([t.id for t in self.model.tokenize(word.lower())])
-        elif (core := word.rstrip(_MARKS)) != word and core and core[-1].isalpha():
+        elif (core := word.rstrip(_MARKS)) != word and core and core[-1].lower()[-1].isalpha():
             ids = self[core] + self[word[len(core) :]]
         elif (low := normalize("NFC", word).lower()).isalpha() and "Σ" not in word:
             ids = _packed([t.id for t in self.model.tokenize(low.encode().decode("latin-1").translate(self.letters))])
@@ -212,7 +212,8 @@ class PrefixCounts:
 
 @cache
 def word_ids(path: str) -> WordIds:
-    """The worker's own table, kept from task to task."""
+    """The worker's own table, kept from task to task; callers clear it when
+    they are done, or its memory is lost to the worker's later tasks."""
     return WordIds(path)
 
 

@@ -287,3 +287,9 @@ def test_toxic_kinds_come_from_the_labelled_rows(spark):
     assert sorted(k[1:] for k in kinds if k[0] is not None) == [(False, True, True)] * 2 + [(True, False, True)] * 2
     nothing = toxicity.fit_toxicity(docs, labels.limit(0), {"bad": "bad = 1"}, kinds=2)
     assert toxicity.with_toxicity(docs, nothing).count() == 800
+
+
+def test_capitals_whose_lower_case_ends_in_a_combining_mark():
+    words, whole = tokens.WordIds(path("word_bpe_49k.json")), Tokenizer.from_file(path("word_bpe_49k.json"))
+    for text in ("İKİ. yedi", "İ,", "ABİ!? Ω.", "aß."):
+        assert np.frombuffer(words.of(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
