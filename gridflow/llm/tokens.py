@@ -23,6 +23,8 @@ from tokenizers import Tokenizer
 
 # Words a worker remembers; further new words are encoded each time they occur.
 REMEMBERED = 900_000
+# The same for token ids, which take more room.
+REMEMBERED_IDS = 250_000
 # Lengths of the word beginnings, in bytes, whose count tables are kept.
 STEMS = (8, 5)
 # str.split() ends a word at these, tokenizers' white space does not.
@@ -64,7 +66,7 @@ class WordIds(dict):
             ids = _packed([t.id for t in self.model.tokenize(low.encode().decode("latin-1").translate(self.letters))])
         else:
             ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        if len(self) < REMEMBERED and len(word) < 200:
+        if len(self) < REMEMBERED_IDS and len(word) < 200:
             self[word] = ids
         return ids
 
