@@ -15,12 +15,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.operators import daily, ingest, quality, records
+from gridflow.operators import daily, history, ingest, peaks, quality, records
+from gridflow.plans import forecast
 from gridflow.plans import gold as gold_plans
 from gridflow.plans import silver as silver_plans
 from gridflow.schemas import HOURLY_COLUMNS
 from gridflow.session import new_workspace, use_utc
-from gridflow.sources import landing, payloads, tables
+from gridflow.sources import catalog, compaction, landing, payloads, tables
 from gridflow.sources.tables import read_table
 
 # Clock of the hourly load and of the daily job for one run.
@@ -38,6 +39,9 @@ FILTER_LAST = dt.datetime(2025, 3, 7, 23)
 COVERAGE_FIRST = dt.datetime(2025, 1, 1, 0)
 COVERAGE_LAST = dt.datetime(2025, 2, 28, 23)
 
+# The forecast model learns from the hours before this one.
+FORECAST_FROM = dt.datetime(2025, 2, 22, 0)
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     use_utc(spark)
@@ -407,3 +411,64 @@ def bronze_to_summary(spark: SparkSession, folder: str) -> DataFrame:
     spath = f"{ws}/daily_summary"
     gold_plans.write_summary(_hourly_result(spark, path), spath, DAILY_TIME)
     return spark.read.parquet(spath).select(*daily.SUMMARY_COLUMNS)
+
+
+# ---- landed files -----------------------------------------------------------
+
+
+def _landed(spark, folder, ws):
+    root = f"{ws}/landing"
+    landing.land(_payloads(spark, folder), root, f"{ws}/report")
+    return root
+
+
+def landing_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Land all raw responses, gather their files into the compact store, and
+    read them from there."""
+    ws = new_workspace(spark, "compaction")
+    compaction.compact_landed(spark, _landed(spark, folder, ws), f"{ws}/store", f"{ws}/checkpoint")
+    return compaction.read_compacted(spark, f"{ws}/store")
+
+
+def landing_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Land all raw responses and rebuild the hourly table from their files."""
+    ws = new_workspace(spark, "rebuild")
+    path = f"{ws}/hourly_readings"
+    silver_plans.rebuild_hourly(spark, _landed(spark, folder, ws), path, f"{ws}/run", f"{ws}/quarantine", LOAD_TIME)
+    return tables.read_hourly(spark, path, with_provenance=True).select(*HOURLY_COLUMNS, "landed_at")
+
+
+# ---- history, peaks, forecasts and the catalog ------------------------------
+
+
+def hourly_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each hourly row; written, then read back."""
+    ws = new_workspace(spark, "history")
+    versions = history.version_history(_accepted_rows(spark, folder, "history"))
+    tables.write_by_date(versions.withColumn("date", F.to_date("timestamp")), f"{ws}/history")
+    return spark.read.parquet(f"{ws}/history").select(*history.HISTORY_COLUMNS)
+
+
+def system_peak_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's system peak and every region's part in it."""
+    return peaks.system_peaks(_hourly(spark, folder))
+
+
+def demand_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the hours before 2025-02-22, save the model, and forecast the
+    hours after with the saved one."""
+    path = f"{new_workspace(spark, 'forecast')}/model"
+    hourly = _hourly(spark, folder)
+    forecast.train_demand_model(hourly, FORECAST_FROM, path)
+    later = hourly.where((F.col("timestamp") >= F.lit(FORECAST_FROM).cast("timestamp")) & F.col("demand_mwh").isNotNull())
+    return forecast.forecast_demand(spark, later.select("timestamp", "region_code", "demand_mwh"), path)
+
+
+def catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the hourly table and the daily summary into catalog tables, and
+    profile these by name."""
+    location = f"{new_workspace(spark, 'catalog')}"
+    catalog.create_schemas(spark, location)
+    catalog.load_table(spark, "silver.hourly_data", _hourly(spark, folder), "timestamp", location)
+    catalog.load_table(spark, "gold.daily_summary", daily_summary(spark, folder), "date", location)
+    return catalog.profile_tables(spark, ["silver.hourly_data", "gold.daily_summary"])

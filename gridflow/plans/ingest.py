@@ -10,9 +10,10 @@ leaves the cursors where they were; the next run fetches the same hours,
 lands the same files again (identical content counts as landed) and the
 hourly load's newest-response rule absorbs the repeat.
 
-The incremental pass adds the hourly load of the responses just landed and
-the insert-only daily job.  Run again with the same clock, it requests
-nothing (every window is empty) and changes nothing.
+The incremental pass adds the hourly load of every landed file that isn't
+loaded yet and the insert-only daily job.  A pass that stops after landing
+leaves its files to the next one, which loads them.  Run again with the same
+clock, it requests nothing (every window is empty) and changes nothing.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 from gridflow.functions import hour_label
 from gridflow.operators.ingest import ingest_windows
 from gridflow.plans import gold as gold_plans
-from gridflow.plans import silver as silver_plans
 from gridflow.schemas import PAYLOAD_SCHEMA
 from gridflow.sources import api, landing, tables
+from gridflow.streaming.loads import stream_files_to_hourly
 
 CURSOR_DDL = "region_code string, last_ingested_utc timestamp"
 
@@ -98,15 +99,6 @@ def ingest_cycle(
     )
 
 
-def landed_responses(spark: SparkSession, landing_root: str, now: dt.datetime) -> DataFrame:
-    """The responses that ingest runs landed at the clock ``now``, read from
-    their files."""
-    files = f"*/*/{now:%Y/%m/%d/%H/%M%S}.json"
-    if not tables.exists(spark, f"{landing_root.rstrip('/')}/{files}"):
-        return spark.createDataFrame([], "payload_id long, landed_at timestamp, body string")
-    return landing.read_landed(spark, landing_root, files)
-
-
 def incremental_cycle(
     spark: SparkSession,
     regions: DataFrame,
@@ -117,13 +109,18 @@ def incremental_cycle(
     url_template: str,
     landing_root: str,
     run_dir: str,
+    load_dir: str,
     load_time: dt.datetime,
     daily_time: dt.datetime,
     api_key: str | None = None,
     hours_per_request: int = 24 * 31,
 ) -> DataFrame:
-    """Fetch and land, load the landed responses into the hourly table, then
-    append new days to the daily table; returns the daily table."""
+    """Fetch and land, load all landed responses that aren't loaded yet into
+    the hourly table, then append new days to the daily table; returns the
+    daily table.
+
+    ``run_dir`` is this run's own folder.  ``load_dir`` stays from run to run:
+    it records which landed files the hourly table has had."""
     ingest_cycle(
         spark,
         regions,
@@ -135,14 +132,7 @@ def incremental_cycle(
         api_key,
         hours_per_request,
     )
-    silver_plans.load_payloads(
-        spark,
-        landed_responses(spark, landing_root, now),
-        hourly_path,
-        f"{run_dir}/silver",
-        f"{run_dir}/quarantine",
-        load_time,
-    )
+    stream_files_to_hourly(spark, landing_root, hourly_path, f"{load_dir}/loads", f"{load_dir}/checkpoint", load_time)
     hourly = tables.read_hourly(spark, hourly_path).drop("date")
     gold_plans.gold_insert_only(spark, hourly, gold_path, daily_time)
     return tables.read_daily(spark, gold_path)

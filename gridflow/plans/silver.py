@@ -28,8 +28,10 @@ from gridflow.operators.records import (
     rows_from_groups,
     verdicts_from_groups,
 )
+from gridflow.schemas import HOURLY_SCHEMA
+from gridflow.sources.landing import read_landed
 from gridflow.sources.payloads import landed_records, malformed_ids
-from gridflow.sources.tables import exists, merge_hourly
+from gridflow.sources.tables import exists, merge_hourly, seed_hourly
 
 _GROUP_COLS = [
     "payload_id",
@@ -57,14 +59,17 @@ def judge_to(records: DataFrame, folder: str) -> DataFrame:
     return records.sparkSession.read.parquet(folder)
 
 
-def quarantine(verdicts: DataFrame, folder: str, extra: DataFrame | None = None) -> None:
+def quarantine(verdicts: DataFrame, folder: str, extra: DataFrame | None = None, paths: DataFrame | None = None) -> None:
     """Append rejected responses, with their reason, to the quarantine folder;
-    those that are there already stay as they are."""
+    those that are there already stay as they are.  ``paths`` (``payload_id``,
+    ``path``) names the files that responses came in."""
     rejected = verdicts.filter(F.col("reason").isNotNull()).select(
         "payload_id", "reason", "n_records", "n_bad", "landed_at"
     )
     if extra is not None:
         rejected = rejected.unionByName(extra)
+    if paths is not None:
+        rejected = rejected.join(paths.select("payload_id", "path"), "payload_id", "left")
     spark = verdicts.sparkSession
     if exists(spark, folder):
         known = spark.read.schema(rejected.schema).parquet(folder).select("payload_id")
@@ -89,10 +94,12 @@ def load_records(
     quarantine_dir: str,
     ingested_at: dt.datetime,
     malformed: DataFrame | None = None,
+    paths: DataFrame | None = None,
 ) -> list:
     """Load landed records into the hourly table at ``hourly_path``; returns
     the touched dates.  ``malformed`` lists responses rejected before they
-    had records (``payload_id``, ``landed_at``)."""
+    had records (``payload_id``, ``landed_at``), ``paths`` the files of
+    responses (see :func:`quarantine`)."""
     groups = judge_to(records, f"{run_dir}/groups")
     extra = None
     if malformed is not None:
@@ -103,7 +110,7 @@ def load_records(
             F.lit(None).cast("bigint").alias("n_bad"),
             "landed_at",
         )
-    quarantine(verdicts_from_groups(groups), quarantine_dir, extra)
+    quarantine(verdicts_from_groups(groups), quarantine_dir, extra, paths)
     return load_rows(spark, rows_from_groups(groups), hourly_path, run_dir, ingested_at)
 
 
@@ -141,6 +148,37 @@ def load_payloads(
     )
 
 
+def load_files(
+    spark: SparkSession,
+    files: DataFrame,
+    hourly_path: str,
+    run_dir: str,
+    quarantine_dir: str,
+    ingested_at: dt.datetime,
+) -> list:
+    """Load landed response files (see :func:`gridflow.sources.landing.read_landed`)
+    as raw responses; the quarantine names rejected ones by path.
+
+    The small files are read once, into the run folder."""
+    files.write.mode("overwrite").parquet(f"{run_dir}/responses")
+    files = spark.read.schema(files.schema).parquet(f"{run_dir}/responses")
+    return load_records(
+        spark, landed_records(files), hourly_path, run_dir, quarantine_dir, ingested_at, malformed_ids(files), files
+    )
+
+
+def rebuild_hourly(
+    spark: SparkSession, landing_root: str, hourly_path: str, run_dir: str, quarantine_dir: str, ingested_at: dt.datetime
+) -> None:
+    """Write the hourly table anew from the landed response files alone.
+
+    Each hour and region gets the row of its latest landed response that
+    loads, whatever order the files are read in.  A replay gives the same
+    table and adds nothing to the quarantine."""
+    seed_hourly(spark.createDataFrame([], HOURLY_SCHEMA), hourly_path)
+    load_files(spark, read_landed(spark, landing_root), hourly_path, run_dir, quarantine_dir, ingested_at)
+
+
 def backfill_records(
     records: DataFrame, regions: DataFrame, first_hour: dt.datetime, last_hour: dt.datetime
 ) -> DataFrame:

@@ -16,11 +16,20 @@ cursor past hours it did not fetch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import json
+from collections.abc import Iterator
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from gridflow.functions import hour_label
 
+# Hour labels as Python writes them.
+_LABEL = "%Y-%m-%dT%H"
+
 DOCUMENT_DDL = (
     "region_code string, window_start timestamp, window_end timestamp, "
     "status int, body string"
@@ -90,18 +99,65 @@ def fetch_documents(
     return spread.mapInPandas(_fetcher(url_template, api_key or "", timeout, get), DOCUMENT_DDL)
 
 
+class GridApi(DataSource):
+    """The API as a Spark data source: ``spark.read.format("grid_api")``.
+
+    Options: ``url`` (a template as above), ``regions`` (a JSON list of codes),
+    ``start`` and ``end`` (hour labels, both inclusive), and optionally
+    ``hours_per_request``, ``api_key`` and ``timeout``.  Each region and slice
+    of hours is a partition, so a lost executor repeats only its own requests.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "grid_api"
+
+    def schema(self) -> str:
+        return DOCUMENT_DDL
+
+    def reader(self, schema) -> GridApiReader:
+        return GridApiReader(self.options)
+
+
+class Request(InputPartition):
+    """One region and slice of hours."""
+
+    def __init__(self, region: str, start: dt.datetime, end: dt.datetime):
+        self.region, self.start, self.end = region, start, end
+
+
+class GridApiReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.options = dict(options)
+
+    def partitions(self) -> list[Request]:
+        first, last = (dt.datetime.strptime(self.options[k], _LABEL) for k in ("start", "end"))
+        step = dt.timedelta(hours=int(self.options.get("hours_per_request", 24 * 31)))
+        hour = dt.timedelta(hours=1)
+        count = max(-((first - last - hour) // step), 0)
+        starts = [first + i * step for i in range(count)]
+        return [Request(r, s, min(s + step - hour, last)) for r in json.loads(self.options["regions"]) for s in starts]
+
+    def read(self, partition: Request) -> Iterator[tuple]:
+        region, key = (quote(t, safe="") for t in (partition.region, self.options.get("api_key", "")))
+        start, end = partition.start.strftime(_LABEL), partition.end.strftime(_LABEL)
+        url = self.options["url"].format(region=region, start=start, end=end, api_key=key)
+        status, body = http_get(url, float(self.options.get("timeout", 30)))
+        utc = dt.timezone.utc
+        yield partition.region, partition.start.replace(tzinfo=utc), partition.end.replace(tzinfo=utc), status, body
+
+
 def range_scan(
-    spark,
+    spark: SparkSession,
     url_template: str,
     regions: list[str],
-    first_hour,
-    last_hour,
+    first_hour: dt.datetime,
+    last_hour: dt.datetime,
     api_key: str | None = None,
     hours_per_request: int = 24 * 31,
 ) -> DataFrame:
     """Documents for the given regions over an inclusive hour range."""
-    windows = spark.createDataFrame(
-        [(r, first_hour, last_hour) for r in regions],
-        "region_code string, window_start timestamp, window_end timestamp",
-    )
-    return fetch_documents(request_slices(windows, hours_per_request), url_template, api_key)
+    spark.dataSource.register(GridApi)
+    hours = {"start": first_hour.strftime(_LABEL), "end": last_hour.strftime(_LABEL)}
+    options = {"url": url_template, "regions": json.dumps(regions), "hours_per_request": hours_per_request, **hours}
+    return spark.read.format("grid_api").options(**options, api_key=api_key or "").load()

@@ -46,7 +46,7 @@ STORED_HOURLY_SCHEMA = StructType(
 )
 STORED_DAILY_SCHEMA = StructType([f for f in DAILY_TOTALS_SCHEMA.fields if f.name != "date"] + [_DATE])
 
-CATALOG_TABLES = ["silver.hourly_readings", "gold.daily_totals", "gold.daily_summary"]
+CATALOG_TABLES = ["silver.hourly_readings", "gold.daily_totals"]
 
 _OLDEST = dt.datetime(1, 1, 1)
 
@@ -88,16 +88,6 @@ def _create_tables(spark: SparkSession, root: str) -> None:
             total_net_generation_mwh BIGINT, ingested_at TIMESTAMP, date DATE)
         USING parquet PARTITIONED BY (date) LOCATION '{root}/gold/daily_totals'"""
     )
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS gold.daily_summary (
-            region_code VARCHAR(10), region_name VARCHAR(50),
-            total_demand_mwh BIGINT, average_demand_mwh DOUBLE, peak_demand_mwh INT,
-            peak_hour INT, total_forecast_mwh BIGINT, forecast_error_mwh BIGINT,
-            average_forecast_error_mwh DOUBLE, total_net_generation_mwh BIGINT,
-            total_interchange_mwh BIGINT, value_units VARCHAR(20), ingested_at TIMESTAMP,
-            date DATE)
-        USING parquet PARTITIONED BY (date) LOCATION '{root}/gold/daily_summary'"""
-    )
 
 
 def _show_written(spark: SparkSession) -> None:

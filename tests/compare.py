@@ -15,6 +15,7 @@ TABLES = [
     "bronze_records",
     "hourly_readings",
     "gold_daily_totals",
+    "api_readings",
     "events",
 ]
 

@@ -10,7 +10,7 @@ import pytest
 
 from gridflow.plans import ingest
 from gridflow.schemas import DAILY_TOTALS_SCHEMA, HOURLY_SCHEMA
-from gridflow.sources import api, tables
+from gridflow.sources import api, landing, tables
 
 NOW = dt.datetime(2025, 3, 31, 23, 10)
 LOAD = dt.datetime(2025, 4, 1, 0, 10)
@@ -113,7 +113,7 @@ def test_incremental_pass_loads_hourly_and_daily(spark, tmp_path, setup):
     tables.seed_daily(spark.createDataFrame([], DAILY_TOTALS_SCHEMA), gold_path)
     args = (hourly_path, gold_path, NOW, template, str(tmp_path / "landing"))
     daily = ingest.incremental_cycle(
-        spark, regions, cursor_path, *args, str(tmp_path / "r1"), LOAD, DAILY, hours_per_request=2
+        spark, regions, cursor_path, *args, str(tmp_path / "r1"), str(tmp_path / "loads"), LOAD, DAILY, hours_per_request=2
     ).collect()
     assert [(r.region_code, r.total_demand_mwh, r.total_net_generation_mwh) for r in daily] == [
         ("AAA", 22, 3)
@@ -122,11 +122,32 @@ def test_incremental_pass_loads_hourly_and_daily(spark, tmp_path, setup):
     assert (rows[21].demand_mwh, rows[22].demand_mwh, rows[22].net_generation_mwh) == (10, 12, 3)
     before = sorted(map(tuple, tables.read_daily(spark, gold_path).collect()))
     ingest.incremental_cycle(
-        spark, regions, cursor_path, *args, str(tmp_path / "r2"), LOAD, DAILY, hours_per_request=2
+        spark, regions, cursor_path, *args, str(tmp_path / "r2"), str(tmp_path / "loads"), LOAD, DAILY, hours_per_request=2
     )
     assert sorted(map(tuple, tables.read_daily(spark, gold_path).collect())) == before
 
 
+def test_hours_landed_by_a_run_that_stopped_are_loaded_by_the_next(spark, tmp_path, setup):
+    regions, cursor_path, template = setup
+    hourly_path, gold_path, root = (str(tmp_path / n) for n in ("hourly", "gold", "landing"))
+    tables.seed_hourly(spark.createDataFrame([], HOURLY_SCHEMA), hourly_path)
+    tables.seed_daily(spark.createDataFrame([], DAILY_TOTALS_SCHEMA), gold_path)
+    # The first run ends here: its responses have landed and its cursors have moved.
+    ingest.ingest_cycle(spark, regions, cursor_path, NOW, template, root, str(tmp_path / "r1"), hours_per_request=2)
+    late = "2025-04-01T00_2025-04-01T01.json"
+    for region in ("AAA", "CCC"):
+        (tmp_path / "api" / region).mkdir(exist_ok=True)
+        (tmp_path / "api" / region / late).write_text(_doc([_rec("2025-04-01T00", "D", 7)] if region == "AAA" else []))
+    for run in ("r2", "r3"):
+        ingest.incremental_cycle(
+            spark, regions, cursor_path, hourly_path, gold_path, NOW + dt.timedelta(hours=2), template, root,
+            str(tmp_path / run), str(tmp_path / "loads"), LOAD, DAILY, hours_per_request=2,
+        )
+        rows = {r.timestamp: r.demand_mwh for r in tables.read_hourly(spark, hourly_path).collect()}
+        assert rows == {dt.datetime(2025, 3, 31, 21): 10, dt.datetime(2025, 3, 31, 22): 12, dt.datetime(2025, 4, 1): 7}
+    assert tables.read_daily(spark, gold_path).count() == 2
+
+
 def test_every_slice_lands_and_a_refused_one_holds_the_cursor(spark, tmp_path, setup):
     regions, cursor_path, template = setup
     for start in ("21", "22", "23"):
@@ -148,7 +169,7 @@ def test_every_slice_lands_and_a_refused_one_holds_the_cursor(spark, tmp_path, s
     other.unlink()
     assert run("r2") == dict.fromkeys((21, 22, 23), "landed")
     assert _cursors(spark, cursor_path)["AAA"] == dt.datetime(2025, 3, 31, 23)
-    assert ingest.landed_responses(spark, str(root), NOW).count() == 3
+    assert landing.read_landed(spark, str(root)).count() == 3
 
 
 def test_another_transport(spark):
