@@ -163,6 +163,7 @@ def document_pieces(df: DataFrame, tokenizer: str, capacity: int, key: str = "do
                     yield pd.DataFrame(rows, columns=names).astype({"id": batch["id"].dtype})
         finally:
             words.clear()
+            word_ids.cache_clear()
 
     names = ["id", "piece", "start", "length", "ids_crc32", *(["ids"] if ids else [])]
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * ids

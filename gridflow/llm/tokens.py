@@ -214,8 +214,8 @@ class PrefixCounts:
 
 @cache
 def word_ids(path: str) -> WordIds:
-    """The worker's own table, kept from task to task; callers clear it when
-    they are done, or its memory is lost to the worker's later tasks."""
+    """The worker's own table.  Callers drop it at the end of their task, or its
+    memory is lost to the worker's later tasks."""
     return WordIds(path)
 
 
