@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.llm import contamination, jobs, packing, quality, simhash, surrogates
-from gridflow.llm.storage import free_name, stored
+from gridflow.llm.storage import free_name, stored, use_small_batches
 from gridflow.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose quality score is too low."""
+    use_small_batches(spark)
     model = jobs.quality_model(docs, read_table(spark, folder, "labels"))
     score = free_name(docs, "score")
     return quality.with_quality(docs, model, score).where(F.col(score) >= jobs.GOOD).drop(score)
@@ -25,11 +26,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    use_small_batches(spark)
     return simhash.one_per_group(docs, shingle=jobs.SHINGLE, radius=jobs.BITS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
+    use_small_batches(spark)
     matches = free_name(docs, "matches")
     found = contamination.contaminated_passages(docs, read_table(spark, folder, "benchmark"), name=matches)
     return found.where(F.size(matches) == 0).drop(matches)
@@ -43,6 +46,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents' tokens into training sequences."""
+    use_small_batches(spark)
     return packing.pack_documents(docs, jobs.tokenizer_path("word_bpe_49k.json"), jobs.SEQUENCE_TOKENS, ids=True)
 
 
