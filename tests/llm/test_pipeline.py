@@ -1,6 +1,7 @@
 """The chain from raw documents to packed sequences."""
 
 import corpus_pipeline
+from gridflow.llm import contamination
 
 
 def test_all_stages(spark, data_dir):
@@ -23,3 +24,13 @@ def test_no_documents(spark, data_dir):
     none = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, folder).count() == 0, name
+
+
+def test_batches_without_a_sampled_text(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "SAMPLED", 1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    item = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([(i, item if i == 7 else f"other text {i}") for i in range(40)], "doc_id long, text string")
+    found = contamination.contaminated_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [r["doc_id"] for r in found.where("size(matches) > 0").collect()] == [7]
