@@ -5,7 +5,9 @@ Distinct fingerprints are dealt to shards by a vantage-point tree: each inner
 node splits by Hamming distance to a vantage fingerprint, and by the triangle
 inequality only fingerprints close to the splitting radius can link across it,
 so only those go to both sides.  Every link therefore lies whole within some
-shard, where it is found by exact comparison.
+shard, where it is found by exact comparison.  The tree above the shards has a
+bounded size; a shard that holds more than a few thousand fingerprints grows a
+tree of its own inside its task.
 """
 
 from __future__ import annotations
@@ -22,9 +24,11 @@ from pyspark.sql import functions as F
 from gridflow.llm.components import connected_components
 from gridflow.llm.storage import free_name, stored
 
-# Most fingerprints compared in one shard, and the sample the tree is built on.
+# Fingerprints compared with each other at once, about, and the sample a tree is built on.
 SHARD_ROWS = 4096
 TREE_SAMPLE = 50_000
+# Fingerprints that one task takes at most, about (8 bytes each).
+TASK_ROWS = 4_000_000
 _HASHES_AT_ONCE = 1 << 16
 
 
@@ -59,9 +63,10 @@ def with_fingerprints(df: DataFrame, text: str, name: str, shingle: int) -> Data
 class VantageTree:
     """Deals fingerprints to shards so that each pair within ``radius`` meets.
 
-    Built on a sample that stands for ``rows`` fingerprints.  A shard that a
-    split can't make small (a dense cluster) is cut into blocks, and each pair
-    of blocks becomes a shard of its own.
+    Built on a sample that stands for ``rows`` fingerprints.  Splitting ends
+    where a shard is small or the sample can't tell more of it.  A shard that no
+    split makes smaller (a dense cluster), or that is too large for a task, is
+    cut into blocks, and each pair of blocks becomes a shard of its own.
     """
 
     def __init__(self, sample: np.ndarray, rows: int, radius: int):
@@ -73,11 +78,13 @@ class VantageTree:
     def _build(self, own: np.ndarray) -> int:
         at = len(self.nodes)
         self.nodes.append(())
-        if len(own) * self.scale > SHARD_ROWS and len(own) >= 32 and (cut := self._cut(own)):
+        known = len(own) >= 32
+        if len(own) * self.scale > SHARD_ROWS and known and (cut := self._cut(own)):
             vantage, limit, inner, outer = cut
             self.nodes[at] = (vantage, limit, self._build(inner), self._build(outer))
         else:
-            self.nodes[at] = (max(1, int(np.ceil(len(own) * self.scale / SHARD_ROWS))),)
+            most = SHARD_ROWS if known else TASK_ROWS
+            self.nodes[at] = (max(1, int(np.ceil(len(own) * self.scale / most))),)
         return at
 
     def _cut(self, own: np.ndarray) -> tuple | None:
@@ -127,6 +134,18 @@ def _linked(prints: np.ndarray, radius: int) -> tuple[list, list]:
     return nodes, roots
 
 
+def _shard_links(prints: np.ndarray, radius: int) -> tuple[list, list]:
+    """``_linked`` for a shard of any size: a large one is split by a tree first."""
+    if len(prints) <= 4 * SHARD_ROWS:
+        return _linked(prints, radius)
+    sample = np.random.default_rng(11).choice(prints, min(len(prints), TREE_SAMPLE), replace=False)
+    nodes, roots = [], []
+    for _, own in VantageTree(sample, len(prints), radius).shards(prints):
+        for all_of, some in zip((nodes, roots), _linked(own, radius)):
+            all_of.extend(some)
+    return nodes, roots
+
+
 def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     """Links (node, low) that join all fingerprints within ``radius`` bits.
 
@@ -136,7 +155,7 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     rows = prints.count()
     share = min(1.0, TREE_SAMPLE / max(rows, 1))
     (name,) = prints.columns
-    sample = prints.where(F.pmod(F.xxhash64(name), F.lit(1_000_000)) < int(share * 1_000_000)).limit(2 * TREE_SAMPLE)
+    sample = prints.where(F.pmod(F.xxhash64(name), F.lit(1 << 62)) < int(share * (1 << 62))).limit(2 * TREE_SAMPLE)
     tree = VantageTree(np.array([r[0] for r in sample.toLocalIterator()], "i8").view("u8"), rows, radius)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,7 +164,7 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
                 yield pd.DataFrame({"shard": shard, "fp": own.view("i8")})
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
-        nodes, roots = _linked(shard["fp"].to_numpy("i8").view("u8"), radius)
+        nodes, roots = _shard_links(shard["fp"].to_numpy("i8").view("u8"), radius)
         return pd.DataFrame({"node": nodes, "low": roots}, dtype="int64")
 
     return prints.mapInPandas(deal, "shard string, fp long").groupBy("shard").applyInPandas(link, "node long, low long")

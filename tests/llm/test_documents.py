@@ -89,6 +89,29 @@ def test_tree_misses_no_link(monkeypatch):
     assert met == {(int(p), int(q)) for p in every for q in every[np.bitwise_count(every ^ p) <= 2]}
 
 
+def test_tree_copies_little_at_a_billion_fingerprints():
+    draw = np.random.default_rng(2).integers(0, 1 << 63, 14_000).astype("u8") * np.uint64(2)
+    tree = simhash.VantageTree(draw[:12_000], 10**9, 2)
+    assert sum(len(own) for _, own in tree.shards(draw[12_000:])) < 100 * 2000
+
+
+def test_large_shard_gives_the_same_groups(monkeypatch):
+    rng = np.random.default_rng(4)
+    prints = rng.integers(0, 1 << 63, 2000).astype("u8")
+    every = np.unique(np.concatenate([prints, prints[:700] ^ np.uint64(5), prints[:300] ^ np.uint64(20)]))
+
+    def groups(links):
+        low = {int(p): int(p) for p in every.view("i8")}
+        for _ in range(10):
+            for node, root in zip(*links):
+                low[node] = low[root] = min(low[node], low[root])
+        return low
+
+    whole = groups(simhash._linked(every, 2))
+    monkeypatch.setattr(simhash, "SHARD_ROWS", 64)
+    assert groups(simhash._shard_links(every, 2)) == whole
+
+
 def test_token_counts_and_prefixes(spark, docs, odd_texts):
     library = Tokenizer.from_file(path("byte_bpe_50k.json"))
     found = tokens.token_counts(docs, path("byte_bpe_50k.json"), 100).collect()
