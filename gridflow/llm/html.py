@@ -2,29 +2,33 @@
 
 Markup is stripped so that each block element with text becomes a line; menus,
 forms, notices and the like are left out, unless they turn out to hold the
-article itself.  A marked article counts as such when it holds most of the
-text.  Elsewhere text lengths are summed over
-a sliding window of lines: where the sum surges the article begins, where it
-falls to nothing it ends, and the text in between is kept.
+article itself.  Where a marked article holds most of the text, only its lines
+count.  Text lengths are then summed over a sliding window of lines: the article
+begins with the unbroken text that leads to a surge of the sum, it ends where
+the sum falls to nothing, and the text in between is kept.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lines in a window, and the text that a window has at a surge outside of marked articles.
+# Lines in a window, and the text that a window has at a surge.
 WINDOW = 3
 SURGE = 86
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-z][^\s/>]*+)([^>]*+)>|<[!?][^>]*+>",
+    r"<!--.*?(?:-->|(?P<open_comment>\Z))"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title|select)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|(?P<open_raw>\Z))"
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(?P<end2>/?)(?P<name2>[a-z][^\s/>]*+)(?P<attributes2>[^>]*+)>|<[!?][^>]*+>",
     re.S | re.I,
 )
 _HINT = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -76,17 +80,18 @@ class _Page:
         self.names, self.parents, self.shares, self.own = [""], [0], [0.0], [0]
         # (text, element, length outside of links); no text where a line ends.
         self.parts: list[tuple[str | None, int, int]] = []
-        stack = [0]
-        articles = links = at = 0
-        for tag in [*_TAG.finditer(html), None]:
-            if part := html[at : tag.start() if tag else None]:
+        stack, opened = [0], Counter()
+        links = at = 0
+        # No tag begins after the last ">"; looking for one there would take quadratic time.
+        for tag in chain(_TAG.finditer(html, 0, html.rfind(">") + 1), [None]):
+            if part := html[at : tag.start()] if tag else html[at:].partition("<!--")[0]:
                 weight = 0 if links else len(part.strip())
                 self.own[stack[-1]] += weight
                 self.parts.append((part, stack[-1], weight))
             if not tag:
                 break
-            at = tag.end()
-            name = (tag[3] or tag[6] or "").lower()
+            at = tag.end() if tag["open_comment"] is None and tag["open_raw"] is None else len(html)
+            name, ending = (tag["name"] or tag["name2"] or "").lower(), tag["end"] or tag["end2"]
             if not name:
                 continue
             if name in BLOCKS:
@@ -94,30 +99,32 @@ class _Page:
             elif name in SPACES:
                 self.parts.append((" ", stack[-1], 0))
             depth = None
-            if tag[2] or tag[5]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if self.names[stack[i]] == name), None)
-            elif name in BLOCKS or name in _SAME:
+            if ending:
+                if opened[name]:
+                    depth = next(i for i in range(len(stack) - 1, 0, -1) if self.names[stack[i]] == name)
+            elif (name in BLOCKS or name in _SAME) and name not in VOID:
                 ends = {"p"} if name not in _SAME else {"p", name, *({"dt", "dd"} if name in ("dt", "dd") else ())}
-                for i in range(len(stack) - 1, 0, -1):
+                for i in range(len(stack) - 1, 0, -1) if any(opened[e] for e in ends) else ():
                     open_name = self.names[stack[i]]
-                    if open_name in ends and name not in VOID:
+                    if open_name in ends:
                         depth = i
                         break
                     if open_name in BLOCKS and (name not in _SAME or open_name in _SAME[name]):
                         break
             if depth is not None:
                 for element in stack[depth:]:
-                    articles -= self.names[element] in ("article", "main")
-                    links -= self.names[element] == "a"
+                    opened[self.names[element]] -= 1
+                links = opened["a"]
                 del stack[depth:]
-            if not (tag[2] or tag[5]) and name not in VOID:
-                self.shares.append(_frame_share(name, tag[4] or tag[7] or "", articles > 0))
+            if not ending and name not in VOID:
+                attributes = tag["attributes"] or tag["attributes2"] or ""
+                self.shares.append(_frame_share(name, attributes, opened["article"] + opened["main"] > 0))
                 self.names.append(name)
                 self.parents.append(stack[-1])
                 self.own.append(0)
                 stack.append(len(self.names) - 1)
-                articles += name in ("article", "main")
-                links += name == "a"
+                opened[name] += 1
+                links = opened["a"]
         self.parts.append((None, 0, 0))
         self.held = self.own.copy()
         for i in range(len(self.held) - 1, 0, -1):
@@ -182,22 +189,24 @@ def lines(html: str) -> list[tuple[str, int, bool]]:
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by blank lines; "" when there is none.
 
-    In a page that marks its article, all text there counts; elsewhere text
-    in links doesn't, and a surge needs a window of some length.
+    Text in links counts only inside of a marked article that holds most of
+    the page's text.  A surge needs a window of some length, less on short pages.
     """
     found = lines(html or "")
     marked = [(text, weight) for text, weight, inside in found if inside]
     if marked and 2 * sum(weight for _, weight in marked) >= sum(weight for _, weight, _ in found):
-        return "\n\n".join(text for text, _ in marked)
+        found = [(text, len(text), True) for text, _ in marked]
     weights = np.array([weight for _, weight, _ in found], int)
     ahead = np.convolve(weights, np.ones(WINDOW, int))[WINDOW - 1 :] if found else weights
     surge = min(SURGE, ahead.max(initial=0) // 2)
-    kept, reading = [], False
-    for (text, weight, _), total in zip(found, ahead):
-        reading = total > 0 and (reading or weight > 0 and total > surge)
-        if reading:
-            kept.append(text)
-    return "\n\n".join(kept)
+    kept, first, reading = [], 0, False
+    for at, total in enumerate(ahead):
+        if total == 0 or not reading and weights[at] == 0:
+            first, reading = at + 1, False
+        elif reading or total > surge:
+            kept += found[first : at + 1]
+            first, reading = at + 1, True
+    return "\n\n".join(text for text, _, _ in kept)
 
 
 def extract_text(df: DataFrame, html: str = "html", name: str = "text") -> DataFrame:

@@ -1,5 +1,7 @@
 """Page texts against expected ones, vector groups against all pairs."""
 
+import time
+
 import numpy as np
 
 from gridflow.llm import html, vectors
@@ -43,10 +45,26 @@ def test_a_teaser_or_nested_tags_do_not_end_the_article():
     assert html.main_text(page + "<article>Read this too</article>").startswith(story.strip() + "\n\nA short end.")
 
 
+def test_marks_change_no_text():
+    body = "<h1>A title</h1><p>By one of us</p><p>Short.</p><p>" + "word " * 60 + "</p><p>" + "more " * 30 + "</p><p>End.</p>"
+    page = f"<body><nav>Menu</nav><ul><li><a href=a>Home</a></ul><article>{body}</article><footer>Terms</footer></body>"
+    assert html.main_text(page) == html.main_text(page.replace("article", "div"))
+    assert html.main_text(page).startswith("A title\n\nBy one of us\n\nShort.") and html.main_text(page).endswith("End.")
+
+
+def test_broken_markup_takes_linear_time():
+    for tags in ("<a ", "<script ", "<script>", "<!--", '<a "', "<div>" * 9 + "</b>", "<span><hr>", "<div><dt>x</dt>"):
+        start = time.process_time()
+        html.main_text(tags * (1_000_000 // len(tags)))
+        assert time.process_time() - start < 10, tags
+    assert html.main_text("Text <!-- never closed") == "Text"
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p"), (4, "<article>" + "<p>x" * 20_000), (4, "no markup"), (None, "<script>never closed")]
     out = html.extract_text(spark.createDataFrame(rows, "page_id long, html string"))
     assert [len(r["text"]) for r in out.collect()] == [0, 0, 2, 3 * 20_000 - 2, 9, 0]
+    assert html.extract_text(out.drop("text").limit(0)).count() == 0
 
 
 def test_vector_groups(spark, monkeypatch):
