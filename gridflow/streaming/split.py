@@ -3,7 +3,7 @@
 A response loads wholly or not at all, so each batch judges the responses it
 touches over all their records so far.  A response that turns invalid after
 part of it was loaded is withdrawn: its hours go back to the newest row that
-remains, or away.
+remains, or away.  The quarantine holds the last verdict of each response.
 """
 
 from __future__ import annotations
@@ -65,6 +65,25 @@ def keep_first_state(hourly_path: str, records: DataFrame, folder: str) -> list:
     return dates
 
 
+def renew_verdicts(spark: SparkSession, folder: str, verdicts: DataFrame, staged: str) -> None:
+    """Replace what the quarantine at ``folder`` says of responses that
+    ``verdicts`` judge otherwise; those that load now leave it.
+
+    The whole quarantine is staged before it is replaced, so that a batch that
+    stopped in between ends its work when it is tried again.
+    """
+    if not exists(spark, f"{staged}/_SUCCESS"):
+        known = spark.read.parquet(folder)
+        said = [c for c in verdicts.columns if c != "payload_id"]
+        now = verdicts.select("payload_id", F.struct(*said).alias("now"))
+        changed = known.join(now, "payload_id").filter(~F.struct(*said).eqNullSafe(F.col("now"))).select("payload_id", "now.*")
+        if changed.isEmpty():
+            return
+        rest = known.join(changed, "payload_id", "left_anti")
+        rest.unionByName(changed.filter(F.col("reason").isNotNull())).write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(folder)
+
+
 def withdraw(
     spark: SparkSession,
     hourly_path: str,
@@ -89,15 +108,10 @@ def withdraw(
     if not changed:
         return lost
 
-    every = spark.read.parquet(groups)
-    # A response split over batches has its fullest groups in the last of them.
-    fullest = (
-        every.join(lost, HOURLY_KEY, "left_semi")
-        .groupBy("payload_id", "period", "region_code")
-        .agg(F.max_by(F.struct(*[F.col(c) for c in every.columns]), "n_records").alias("g"))
-        .select("g.*")
-    )
-    versions = rows_from_groups(fullest, rejected_ids(every)).withColumns(
+    # The last batch that had a part of a response judged all of it.
+    every = spark.read.parquet(groups).withColumn("batch", F.regexp_extract("_metadata.file_path", "batch-([0-9]+)/groups", 1).cast("bigint"))
+    every = every.join(every.groupBy("payload_id").agg(F.max("batch").alias("batch")), ["payload_id", "batch"])
+    versions = rows_from_groups(every.join(lost, HOURLY_KEY, "left_semi"), rejected_ids(every)).withColumns(
         {"ingested_at": F.lit(ingested_at).cast("timestamp"), "date": utc_date("timestamp")}
     )
     first = read_hourly(spark, first_state, with_provenance=True).filter(F.col("date").isin(changed))
