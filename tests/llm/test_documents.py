@@ -197,6 +197,28 @@ def test_bare_names_follow_titled_ones(spark):
     assert out[1]["text"].startswith("Smith and John have no title here, call ") and out[1]["n"] == 1
 
 
+def test_one_surrogate_for_each_person_and_number(spark):
+    # Made-up people and numbers.
+    texts = [
+        "Dr. Jane Doe met Ms. Jane Doe.", "+1 (612) 555-4887 or 612-555-4887 or 1 (612) 555-4887",
+        "Version 10.2.33.4, order 9807915762804490, 2001-10-12 at 12:30:45, dead::beef", "id 078-05-1120, host 2001:db8::ff00:42 and 2001:0DB8:0:0:0:0:0:1",
+        "Account number: 12345678901, then GB29 NWBK 6016 1331 9268 19 and account 12345678901", "order 9807915762804490 of Mr. Doe",
+    ]
+    found = surrogates.replace_personal_data(spark.createDataFrame([*enumerate(texts)], "id int, text string"), "key", count="n")
+    out = {r["id"]: r for r in found.collect()}
+    text = [out[i]["text"] for i in range(len(texts))]
+    person = re.fullmatch(r"Dr\. (\w+ia \w+) met Ms\. (\w+ia \w+)\.", text[0])
+    assert person and person[1] == person[2] != "Jane Doe"
+    phone = re.fullmatch(r"\+1 \((\d{3})\) (\d{3}-\d{4}) or (\d{3})-(\d{3}-\d{4}) or 1 \((\d{3})\) (\d{3}-\d{4})", text[1])
+    assert phone and phone.groups()[:2] == phone.groups()[2:4] == phone.groups()[4:] != ("612", "555-4887")
+    assert text[2] == texts[2] and out[2]["n"] == 0
+    ids = re.fullmatch(r"id (\d{3}-\d\d-\d{4}), host ([0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{2}) and ([0-9A-F]{4}(:[0-9A-F]+){7})", text[3])
+    assert ids and not {"078-05-1120", "2001:db8::ff00:42", "2001:0DB8:0:0:0:0:0:1"} & set(ids.groups()) and out[3]["n"] == 3
+    banks = re.fullmatch(r"Account number: (\d{11}), then (GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d) and account (\d{11})", text[4])
+    assert banks and banks[1] == banks[3] != "12345678901" and banks[2] not in texts[4]
+    assert text[5].startswith("order 9807915762804490 of Mr. ") and not text[5].endswith("Doe") and out[5]["n"] == 1
+
+
 def test_surrogates_stay_distinct(spark):
     values = spark.range(3000).selectExpr("'family' as kind", "concat('name', id) as value")
     table = surrogates.surrogate_table(values, "key").toPandas()
