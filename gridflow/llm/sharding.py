@@ -45,11 +45,12 @@ def place_on_shards(df: DataFrame, shards: list[str], keys: list[str], slots: in
 
     Rows with equal ``keys`` share a shard; nulls count as a value of their
     own.  The table has ``slots`` rows whatever the data, so it is broadcast.
+    A column of that name is replaced; it may be one of ``keys``.
     """
     spark = df.sparkSession
     slot = free_name(df, "slot")
     owners = F.from_json(F.lit(json.dumps([shards[i] for i in lookup_table(shards, slots)])), "array<string>")
     table = spark.range(1).select(F.posexplode(owners).alias(slot, name))
     parts = [F.coalesce(F.col(k).cast("string"), F.lit("\0")) for k in keys]
-    hashed = df.withColumn(slot, F.pmod(F.xxhash64(*parts), F.lit(slots)).cast("int"))
+    hashed = df.withColumn(slot, F.pmod(F.xxhash64(*parts), F.lit(slots)).cast("int")).drop(name)
     return hashed.join(F.broadcast(table), slot).drop(slot)

@@ -281,6 +281,9 @@ def test_shards(spark, docs):
     assert np.mean([a == b for a, b in zip(table, fewer) if a != 6]) > 0.75
     placed = sharding.place_on_shards(docs, shards, ["doc_id", "text"], 1009)
     assert placed.count() == docs.count() and placed.columns == [*docs.columns, "shard"]
+    again = sharding.place_on_shards(placed, shards, ["doc_id", "text"], 1009)
+    assert again.columns == placed.columns and again.exceptAll(placed).count() == 0
+    assert sharding.place_on_shards(placed.limit(0), shards, ["shard"], 1009).count() == 0
     assert placed.groupBy("doc_id", "text").agg({"shard": "min"}).count() == placed.select("doc_id", "text", "shard").distinct().count()
 
 
