@@ -243,6 +243,8 @@ def test_benchmark_passages(spark):
     assert found == {(i, i) for i in range(10)} | {(30, 10), (None, 0)}
     assert contamination.contaminated_passages(docs, bench.limit(0)).where("size(matches) > 0").count() == 0
     assert contamination.contaminated_passages(docs.limit(0), bench).count() == 0
+    again = contamination.contaminated_passages(docs.selectExpr("*", "1 as Matches"), bench.limit(0))
+    assert again.columns == [*docs.columns, "matches"] and again.count() == docs.count()
 
 
 def test_reworded_benchmark_passages(spark):
