@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from gridflow.operators import records
+from gridflow.operators import quality, records
 from tests.conftest import record_rows
 
 H0 = dt.datetime(2025, 1, 1, 0)
@@ -98,3 +98,16 @@ def test_invalid_records_are_dropped_from_the_plain_pivot(spark):
     )
     rows = records.hourly_pivot(recs).collect()
     assert [(r.timestamp, r.region_code) for r in rows] == [(H0, "AAA")]
+
+
+def test_only_possible_copies_are_compared_by_record(spark):
+    def response(i, value, landed):
+        return [(i, p, "2025-01-01T00", "AAA", None, "D", value, "MWh", landed) for p in range(3)]
+
+    recs = record_rows(spark, response(5, "1", T1) + response(2, "1", T2) * 2 + response(3, "2", T2))
+    found = quality.possible_copies(recs)
+    assert [tuple(r) for r in found.collect()] == [(2, 5, 3)]
+    assert [tuple(r) for r in quality.duplicate_record_landings(recs, found).collect()] == [(2, 5)]
+    # Equal summaries alone make no copy.
+    wrong = spark.createDataFrame([(3, 5, 3)], found.schema)
+    assert quality.duplicate_record_landings(recs, wrong).count() == 0
