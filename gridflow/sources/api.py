@@ -27,6 +27,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from gridflow.functions import hour_label
 
+# Most tasks of one scan: enough for any cluster, and few beside their own cost.
+MOST_TASKS = 1_000
+
 # Hour labels as Python writes them.
 _LABEL = "%Y-%m-%dT%H"
 
@@ -105,7 +108,8 @@ class GridApi(DataSource):
     Options: ``url`` (a template as above), ``regions`` (a JSON list of codes),
     ``start`` and ``end`` (hour labels, both inclusive), and optionally
     ``hours_per_request``, ``api_key`` and ``timeout``.  Each region and slice
-    of hours is a partition, so a lost executor repeats only its own requests.
+    of hours is a request.  Up to ``MOST_TASKS`` requests are a partition each;
+    more are dealt out evenly to as many.
     """
 
     @classmethod
@@ -119,32 +123,34 @@ class GridApi(DataSource):
         return GridApiReader(self.options)
 
 
-class Request(InputPartition):
-    """One region and slice of hours."""
+class Requests(InputPartition):
+    """Some requests: each a region with the first and last hour of a slice."""
 
-    def __init__(self, region: str, start: dt.datetime, end: dt.datetime):
-        self.region, self.start, self.end = region, start, end
+    def __init__(self, requests: list[tuple[str, dt.datetime, dt.datetime]]):
+        self.requests = requests
 
 
 class GridApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
 
-    def partitions(self) -> list[Request]:
+    def partitions(self) -> list[Requests]:
         first, last = (dt.datetime.strptime(self.options[k], _LABEL) for k in ("start", "end"))
         step = dt.timedelta(hours=int(self.options.get("hours_per_request", 24 * 31)))
         hour = dt.timedelta(hours=1)
         count = max(-((first - last - hour) // step), 0)
         starts = [first + i * step for i in range(count)]
-        return [Request(r, s, min(s + step - hour, last)) for r in json.loads(self.options["regions"]) for s in starts]
-
-    def read(self, partition: Request) -> Iterator[tuple]:
-        region, key = (quote(t, safe="") for t in (partition.region, self.options.get("api_key", "")))
-        start, end = partition.start.strftime(_LABEL), partition.end.strftime(_LABEL)
-        url = self.options["url"].format(region=region, start=start, end=end, api_key=key)
-        status, body = http_get(url, float(self.options.get("timeout", 30)))
-        utc = dt.timezone.utc
-        yield partition.region, partition.start.replace(tzinfo=utc), partition.end.replace(tzinfo=utc), status, body
+        requests = [(r, s, min(s + step - hour, last)) for r in json.loads(self.options["regions"]) for s in starts]
+        return [Requests(requests[i::MOST_TASKS]) for i in range(min(MOST_TASKS, len(requests)))]
+
+    def read(self, partition: Requests) -> Iterator[tuple]:
+        key, utc = quote(self.options.get("api_key", ""), safe=""), dt.timezone.utc
+        for region, start, end in partition.requests:
+            url = self.options["url"].format(
+                region=quote(region, safe=""), start=start.strftime(_LABEL), end=end.strftime(_LABEL), api_key=key
+            )
+            status, body = http_get(url, float(self.options.get("timeout", 30)))
+            yield region, start.replace(tzinfo=utc), end.replace(tzinfo=utc), status, body
 
 
 def range_scan(

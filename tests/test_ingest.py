@@ -176,3 +176,10 @@ def test_another_transport(spark):
     w = spark.createDataFrame([("A B", dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1, 2))], "region_code string, window_start timestamp, window_end timestamp")
     docs = api.fetch_documents(api.request_slices(w, 1), "x:{region}:{start}", get=lambda url, timeout: (203, url.upper()))
     assert sorted((r.status, r.body) for r in docs.collect()) == [(203, f"X:A%20B:2025-01-01T0{i}") for i in range(3)]
+
+
+def test_scans_of_many_regions_have_a_bounded_number_of_tasks():
+    options = {"regions": json.dumps([f"R{i}" for i in range(1_500)]), "start": "2025-01-01T00", "end": "2025-01-02T23", "hours_per_request": "24"}
+    parts = api.GridApiReader(options).partitions()
+    assert len(parts) == api.MOST_TASKS and {len(p.requests) for p in parts} == {3}
+    assert len({r for p in parts for r in p.requests}) == 3_000
