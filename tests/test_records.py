@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from gridflow.operators import quality, records
+from gridflow.plans import silver
 from tests.conftest import record_rows
 
 H0 = dt.datetime(2025, 1, 1, 0)
@@ -100,6 +101,18 @@ def test_invalid_records_are_dropped_from_the_plain_pivot(spark):
     assert [(r.timestamp, r.region_code) for r in rows] == [(H0, "AAA")]
 
 
+def test_loads_shrink_records_before_any_exchange(spark, tmp_path):
+    hours = [(1, 4 * h + i, f"2025-01-01T{h:02}", "AAA", "A" if i else None, code, f'"{h}"', "MWh") for h in range(20) for i, code in enumerate(["D", "DF", "NG", "TI"])]
+    # Copies of a record, and a response with a deliberately bad value.
+    recs = record_rows(spark, hours + hours[:9] + [(2, 0, "2025-01-01T00", "AAA", "A", "D", "x", "MWh"), (2, 1, "2025-01-01T00", "AAA", "A", "D", "1", "MWh")] * 2)
+    groups, rejected = silver.judge_to(recs, str(tmp_path))
+    rows = records.rows_from_groups(groups, rejected).orderBy("timestamp").collect()
+    assert [(r["demand_mwh"], r["total_interchange_mwh"], r["region_name"]) for r in rows] == [(h, h, None) for h in range(20)]
+    assert [(r["reason"], r["n_records"], r["n_bad"]) for r in silver.counted(rejected, recs).collect()] == [("bad_value", 2, 1)]
+    plan = records.load_groups(recs, records.distinct_labels(recs))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortAggregate" not in plan
+
+
 def test_only_possible_copies_are_compared_by_record(spark):
     def response(i, value, landed):
         return [(i, p, "2025-01-01T00", "AAA", None, "D", value, "MWh", landed) for p in range(3)]
