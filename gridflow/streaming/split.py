@@ -9,14 +9,14 @@ remains, or away.  The quarantine holds the last verdict of each response.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from gridflow.functions import parse_hour_label, utc_date
 from gridflow.operators.records import rejected_ids, rows_from_groups
-from gridflow.schemas import HOURLY_KEY
+from gridflow.schemas import HOURLY_KEY, RECORD_SCHEMA
 from gridflow.sources.tables import (
     STORED_HOURLY,
     exists,
@@ -27,37 +27,49 @@ from gridflow.sources.tables import (
 )
 
 
+def _records_in(spark: SparkSession, files: DataFrame) -> DataFrame | None:
+    names = [unquote(r[0]) for r in files.select("file").distinct().collect()]  # one row per file
+    return spark.read.schema(RECORD_SCHEMA).parquet(*names) if names else None
+
+
 def whole_responses(batch: DataFrame, batch_id: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """The records of all responses in ``batch``, with those of earlier
     batches, and the ids of the responses that earlier batches had part of.
 
-    Records are kept in ``folder`` by landing day, which all records of a
-    response share, so only the batch's own days are looked through.  A
-    retried batch replaces what it wrote.
+    ``batch`` has the ``payload_id``, ``landed_at`` and ``file`` of its records.
+    ``folder`` keeps which response was in which file, by landing day, which all
+    records of a response share, so only the batch's own days are looked
+    through.  A retried batch replaces what it wrote.
     """
     spark = batch.sparkSession
     (
-        batch.withColumns({"day": F.to_date("landed_at"), "batch": F.lit(batch_id).cast("bigint")})
+        batch.select("payload_id", "file", F.to_date("landed_at").alias("day"))
+        .distinct()
+        .repartition("day")
+        .withColumn("batch", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "batch")
         .parquet(folder)
     )
-    schema = StructType([*batch.schema, StructField("day", DateType()), StructField("batch", LongType())])
-    kept = spark.read.schema(schema).parquet(folder)
-    own = kept.filter(F.col("batch") == batch_id)
+    arrived = spark.read.schema("payload_id bigint, file string, day date, batch bigint").parquet(folder)
+    own = arrived.filter(F.col("batch") == batch_id)
     days = [r[0] for r in own.select("day").distinct().collect()]
-    earlier = kept.filter((F.col("batch") < batch_id) & F.col("day").isin(days))
+    earlier = arrived.filter((F.col("batch") < batch_id) & F.col("day").isin(days))
     split = own.select("payload_id").distinct().join(earlier, "payload_id", "left_semi")
-    whole = own.unionByName(earlier.join(split, "payload_id", "left_semi"))
-    return whole.select(batch.columns), split
+    records = _records_in(spark, own)
+    before = _records_in(spark, earlier.join(split, "payload_id", "left_semi"))
+    if before is not None:
+        records = records.unionByName(before.join(split, "payload_id", "left_semi"))
+    return records, split
 
 
 def keep_first_state(hourly_path: str, records: DataFrame, folder: str) -> list:
     """Copy each date of the hourly table to ``folder`` before the stream
     first writes to it; returns the dates that ``records`` describe."""
     spark = records.sparkSession
-    dates = records.select(utc_date(parse_hour_label("period")).alias("date")).distinct().collect()
+    hours = records.select("period").distinct()
+    dates = hours.select(utc_date(parse_hour_label("period")).alias("date")).distinct().collect()
     dates = sorted(r["date"] for r in dates if r["date"] is not None)
     new = [d for d in dates if not exists(spark, f"{folder}/date={d}")]
     if new:
