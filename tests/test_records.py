@@ -4,6 +4,7 @@ on small hand-made responses."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from gridflow.operators import quality, records
 from gridflow.plans import silver
@@ -124,3 +125,13 @@ def test_only_possible_copies_are_compared_by_record(spark):
     # Equal summaries alone make no copy.
     wrong = spark.createDataFrame([(3, 5, 3)], found.schema)
     assert quality.duplicate_record_landings(recs, wrong).count() == 0
+
+
+def test_load_deals_groups_out_to_many_tasks(spark, tmp_path):
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    recs = record_rows(spark, [(1, 0, "2025-01-01T00", "AAA", "A", "D", "1", "MWh")])
+    silver.judge_to(recs, str(tmp_path))
+    groups = records.load_groups(recs, records.distinct_labels(recs))
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\(payload_id[^)]*, ([0-9]+)\)", plan)]
+    assert dealt and min(dealt) >= 200  # the session itself has 8
