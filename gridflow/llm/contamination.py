@@ -1,8 +1,8 @@
 """Find benchmark passages, word for word or paraphrased, in documents.
 
 Passages become TF-IDF vectors over the benchmark's terms, and a randomised
-singular value decomposition, summed over the partitions, gives them a latent
-space.  Windows of every document are compared with the benchmark there; those
+singular value decomposition over the passages of all documents, summed over
+the partitions, gives them a latent space.  Windows of every document are compared with the benchmark there; those
 close by cosine are checked by the longest common subsequence of words and, in
 between, by whether they hold enough of the item's answer or, when none is
 given, of its less common words.
@@ -28,8 +28,8 @@ WINDOW, STEP = 64, 16
 RANK, SPARE = 256, 32
 # Weight of the corpus in the latent space; the rest is the benchmark's own.
 CORPUS_SHARE = 0.05
-# Documents, about, whose passages shape the latent space; all are counted and searched.
-SAMPLED = 2_000
+# Passages multiplied at once, and terms whose products are added up together.
+PASSAGES_AT_ONCE, TERMS_AT_ONCE = 32, 16
 LEAST_COSINE = 0.3
 # Share of an item's words found in order: certain, and with the answer.
 SURE, WITH_ANSWER = 0.8, 0.5
@@ -117,60 +117,79 @@ def _blocks(benchmark: DataFrame, item: str, text: str, answer: str | None) -> I
         yield Items(ids, words, answers, {w: i for i, w in enumerate(sorted({w for own in words for w in own}))})
 
 
+def _moments(items: Items, basis: np.ndarray):
+    """A function that multiplies ``basis`` by its partition's passages and back.
+
+    It gives the product in blocks of terms, (first term, numbers), to add up."""
+
+    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, place, idf = np.zeros_like(basis), np.zeros(len(basis), "i8"), items.idf.astype("f4")
+        for batch in batches:
+            numbers, lengths = (np.frombuffer(b"".join(batch[c]), "i4") for c in ("numbers", "lengths"))
+            ends = np.append(0, np.cumsum(lengths))
+            for at in range(0, len(lengths), PASSAGES_AT_ONCE):
+                own = lengths[at : at + PASSAGES_AT_ONCE]
+                found = numbers[ends[at] : ends[at + len(own)]]
+                terms = np.flatnonzero(np.bincount(found))
+                place[terms] = np.arange(len(terms))
+                cells = np.repeat(np.arange(len(own)) * len(terms), own) + place[found]
+                rows = np.bincount(cells, minlength=len(own) * len(terms)).reshape(len(own), -1) * idf[terms]
+                rows = (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype("f4")
+                total[terms] += rows.T @ (rows @ basis[terms])
+        first = range(0, len(total), TERMS_AT_ONCE)
+        yield pd.DataFrame({"term": first, "part": [total[i : i + TERMS_AT_ONCE].tobytes() for i in first]})
+
+    return moments
+
+
+def _added(parts: pd.DataFrame) -> pd.DataFrame:
+    total = sum(np.frombuffer(p, "f4").astype("f8") for p in parts["part"])
+    return pd.DataFrame({"term": [parts["term"].iloc[0]], "part": [total.astype("f4").tobytes()]})
+
+
 def _fit(texts: DataFrame, items: Items) -> None:
-    """Term weights from all texts, and the latent space from a sample."""
-    share = SAMPLED / max(1, texts.count())
+    """Term weights and the latent space, from all passages of all texts."""
+    size = len(items.terms)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, total = np.zeros(len(items.terms) + 1, "i8"), 0
+        # Texts with each term; then the number of texts and that of passages.
+        seen, total, passages = np.zeros(size + 2, "i8"), 0, 0
         has = np.zeros(len(seen), bool)
         for batch in batches:
-            sample = []
-            for text, chosen in zip(batch["text"], batch["chosen"]):
+            rows = []
+            for text in batch["text"]:
                 _, numbers = items.numbers(text)
                 has[:] = False
                 has[numbers] = True
                 seen += has
                 total += 1
-                if chosen:
-                    sample += [numbers[i : i + WINDOW] for i in range(0, len(numbers), 4 * WINDOW)]
-            sample = [p[p >= 0] for p in sample]
-            sample = [p for p in sample if len(p)]
-            yield pd.DataFrame({"term": None, "n": None, "passage": pd.Series(sample, dtype=object)})
-        seen[-1] = total
-        yield pd.DataFrame({"term": np.arange(len(seen)), "n": seen, "passage": None})
-
-    chosen = (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share)).alias("chosen")
-    counts = stored(texts.select("text", F.coalesce(chosen, F.lit(False)).alias("chosen")).mapInPandas(count, "term int, n long, passage array<int>"), "terms")
-    seen = np.zeros(len(items.terms) + 1)
+                held = numbers >= 0
+                if held.any():
+                    lengths = np.add.reduceat(held, np.arange(0, len(held), WINDOW), dtype="i4")
+                    lengths = lengths[lengths > 0]
+                    passages += len(lengths)
+                    rows.append((None, None, numbers[held].tobytes(), lengths.tobytes()))
+            yield pd.DataFrame(rows, columns=["term", "n", "numbers", "lengths"], dtype=object)
+        seen[-2:] = total, passages
+        yield pd.DataFrame({"term": np.arange(len(seen)), "n": seen, "numbers": None, "lengths": None})
+
+    counts = stored(texts.select("text").mapInPandas(count, "term int, n long, numbers binary, lengths binary"), "terms")
+    seen = np.zeros(size + 2)
     for row in counts.where("term is not null").groupBy("term").agg(F.sum("n").alias("n")).collect():  # one row per term
         seen[row["term"]] = row["n"]
-    items.idf = np.append(np.log((1 + seen[-1]) / (1 + seen[:-1])) + 0.01, 0.0)
-
-    _, own = items.passages()
-    size, rank = len(items.terms), min(RANK + SPARE, len(items.terms))
-    passages = counts.where("passage is not null").select("passage").repartition(4)
-
-    def projected(basis: np.ndarray):
-        def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros(basis.shape)
-            for batch in batches:
-                for at in range(0, len(batch), 500):
-                    rows = items.vectors(list(batch["passage"][at : at + 500]))
-                    total += rows.T @ (rows @ basis)
-            yield pd.DataFrame({"part": [total.astype("f4").tobytes()]})
-
-        return part
-
-    # Each step multiplies the basis by the passages and back; every partition sends one matrix of fixed size.
-    basis = np.random.default_rng(7).normal(size=(size, rank))
-    mine = items.vectors(own)
-    share = CORPUS_SHARE * len(mine) / max(1, passages.count())
-    for _ in range(2):
-        total = mine.T @ (mine @ basis)
-        for row in passages.mapInPandas(projected(basis), "part binary").toLocalIterator():
-            total += share * np.frombuffer(row["part"], "f4").reshape(total.shape)
-        basis, strength, _ = np.linalg.svd(total, full_matrices=False)
+    items.idf = np.append(np.log((1 + seen[-2]) / (1 + seen[:-2])) + 0.01, 0.0)
+
+    # The benchmark's own directions, filled up with random ones, meet all passages in one go.
+    mine = items.vectors(items.passages()[1])
+    random = np.random.default_rng(7).normal(size=(size, min(RANK + SPARE, size)))
+    basis = np.linalg.svd(mine.T @ (mine @ random) + 1e-3 * random, full_matrices=False)[0]
+    total = mine.T @ (mine @ basis)
+    share = CORPUS_SHARE * len(mine) / max(1, seen[-1])
+    parts = counts.where("term is null").select("numbers", "lengths").mapInPandas(_moments(items, basis.astype("f4")), "term int, part binary")
+    for row in parts.groupBy("term").applyInPandas(_added, "term int, part binary").toLocalIterator():
+        part = np.frombuffer(row["part"], "f4").reshape(-1, total.shape[1])
+        total[row["term"] : row["term"] + len(part)] += share * part
+    basis, strength, _ = np.linalg.svd(total, full_matrices=False)
     basis = basis[:, strength > 1e-9 * strength[0]][:, :RANK]
     items.latent = (np.append(basis, np.zeros((1, basis.shape[1])), 0) * items.idf[:, None]).astype("f4")
 

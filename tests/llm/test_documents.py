@@ -263,6 +263,23 @@ def test_reworded_benchmark_passages(spark):
     assert found == {(i, i) for i in range(20)}
 
 
+def test_latent_space_from_all_passages(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=4)) for _ in range(90)]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 400))) for _ in range(40)]
+    bench = spark.createDataFrame([(i, " ".join(rng.choices(words[:60], k=30))) for i in range(5)], "item_id int, text string")
+    (items,) = contamination._blocks(bench, "item_id", "text", None)
+    contamination._fit(spark.createDataFrame([(t,) for t in [*texts, None]], "text string"), items)
+    numbers = [items.numbers(t)[1] for t in texts]
+    passages = [n[i : i + contamination.WINDOW] for n in numbers for i in range(0, len(n), contamination.WINDOW)]
+    every, own = items.vectors([p[p >= 0] for p in passages if (p >= 0).any()]), items.vectors(items.passages()[1])
+    whole = own.T @ own + contamination.CORPUS_SHARE * len(own) / len(every) * every.T @ every
+    # The space's directions are those that the passages' products only stretch.
+    space = items.latent[:-1] / items.idf[:-1, None]
+    stretched = whole @ space
+    assert space.shape[1] > 40 and abs(stretched - space * (space * stretched).sum(0)).max() < 1e-4
+
+
 def test_common_words():
     rng = random.Random(6)
     for _ in range(50):

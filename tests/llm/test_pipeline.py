@@ -26,8 +26,7 @@ def test_no_documents(spark, data_dir):
         assert stage(spark, none, folder).count() == 0, name
 
 
-def test_batches_without_a_sampled_text(spark, monkeypatch):
-    monkeypatch.setattr(contamination, "SAMPLED", 1)
+def test_batches_without_a_sampled_text(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     item = " ".join(f"word{i}" for i in range(30))
     docs = spark.createDataFrame([(i, item if i == 7 else f"other text {i}") for i in range(40)], "doc_id long, text string")
