@@ -17,8 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Labelled rows that a model learns from at most (more are sampled by key).
-LABELLED_ROWS = 40_000
 FEATURES = 256
 RIDGE = 1e-2
 BINS = 1000
@@ -90,22 +88,19 @@ def fit_quality(df: DataFrame, labels: DataFrame, calibration: str, key: str = "
 
     ``calibration`` is an SQL condition on the label's ``key``: those rows
     calibrate, the others fit.  Null keys and labels are left out, a key with
-    several labels counts with their mean.  At most about ``LABELLED_ROWS``
-    labelled rows are used, so their keys can be broadcast.  Without labels
-    every score is 0.5.
+    several labels counts with their mean.  All labelled rows count; texts are
+    measured before they meet their labels, so that only statistics move.
+    Without labels every score is 0.5.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
-    share = min(1.0, LABELLED_ROWS / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
     known = known.groupBy(key).agg(F.avg(label).alias("label")).select(F.col(key).alias("id"), "label", F.expr(calibration).alias("late"))
-    rows = df.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(known), "id")
 
     @F.pandas_udf("array<double>")
     def measured(texts: pd.Series) -> pd.Series:
         return pd.Series([statistics(t) for t in texts])
 
-    measures = rows.select(measured("text").alias("x"), "label", F.coalesce("late", F.lit(False)).alias("late"))
-    measures = measures.checkpoint()
+    rows = df.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), measured(text).alias("x")).join(known, "id")
+    measures = rows.select("x", "label", F.coalesce("late", F.lit(False)).alias("late")).checkpoint()
     sums = measures.select(F.posexplode("x").alias("i", "v")).groupBy("i").agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).orderBy("i").collect()
     mean = np.array([r["m"] for r in sums] or [0.0] * STATISTICS)
     scale = np.array([r["s"] for r in sums] or [1.0] * STATISTICS)

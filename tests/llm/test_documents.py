@@ -318,6 +318,12 @@ def test_quality_on_held_out_rows(spark, data_dir):
     assert {r["score"] for r in quality.with_quality(odd, nothing).collect()} == {0.5}
 
 
+def test_quality_learns_from_all_labelled_rows(spark):
+    docs = spark.range(50_000).selectExpr("id as doc_id", "repeat('a ', cast(id % 50 as int)) as text")
+    model = quality.fit_quality(docs, docs.selectExpr("doc_id", "doc_id % 2 as quality"), "id % 5 = 1")
+    assert abs(model.mean[1] - np.log1p(np.arange(50)).mean()) < 1e-9
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Invented words stand in for abuse.
     rng = random.Random(8)
