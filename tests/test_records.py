@@ -135,3 +135,25 @@ def test_load_deals_groups_out_to_many_tasks(spark, tmp_path):
     plan = groups._jdf.queryExecution().executedPlan().toString()
     dealt = [int(n) for n in re.findall(r"hashpartitioning\(payload_id[^)]*, ([0-9]+)\)", plan)]
     assert dealt and min(dealt) >= 200  # the session itself has 8
+
+
+def test_newest_rows_straight_from_records(spark, tmp_path):
+    early, late = T1, T2
+    rows = []
+    for payload, landed, far in ((7, late, 0), (9, late, 0), (8, early, 0), (3, early, 0), (2**62, early, 1), (-(2**62), early, 1)):
+        hour = f"2025-01-{30 + far}T05"
+        rows += [(payload, 5, hour, "A", f"last {payload}", "D", "1", "MWh", landed), (payload, 9, hour, "A", "x", "D", str(payload % 100), "MWh", landed)]
+        rows.append((payload, 2, hour, "A", f"first {payload}", "NG" if payload % 2 else "TI", '"12"', None, landed))
+    rows.append((10, 0, "2025-01-30T05", "A", "rejected", "D", "1.5x", "MWh", late))
+    for far in (False, True):  # ids close together, and too far apart to be packed into one number
+        recs = record_rows(spark, [r for r in rows if far or abs(r[0]) < 100])
+        groups, rejected = silver.judge_to(recs, f"{tmp_path}/groups-{far}")
+        by_response = records.newest_rows(records.rows_from_groups(groups, rejected))
+        newest, own_rejected = silver.newest_to(recs, f"{tmp_path}/newest-{far}")
+        found = {r["timestamp"].day: r for r in newest.collect()}
+        assert sorted(map(tuple, found.values())) == sorted(map(tuple, by_response.select(newest.columns).collect()))
+        assert (found[30]["payload_id"], found[30]["landed_at"], found[30]["region_name"]) == (9, late, "first 9")
+        assert (found[30]["demand_mwh"], found[30]["net_generation_mwh"], found[30]["total_interchange_mwh"]) == (9, 12, None)
+        assert [r["payload_id"] for r in own_rejected.collect()] == [10]
+        # Tasks aggregate without sorting where numbers have a fixed width.
+        assert ("SortAggregate" in newest._jdf.queryExecution().toString()) == far
