@@ -157,3 +157,29 @@ def test_newest_rows_straight_from_records(spark, tmp_path):
         assert [r["payload_id"] for r in own_rejected.collect()] == [10]
         # Tasks aggregate without sorting where numbers have a fixed width.
         assert ("SortAggregate" in newest._jdf.queryExecution().toString()) == far
+
+
+def test_groups_without_labels_are_judged_alike(spark):
+    rows = [
+        (1, 0, "2025-01-01T00", "AAA", "n" * 51, "D", "1", "MWh"),
+        (2, 0, "2025-01-01T00", "AAA", None, "D", "1", "u" * 21),
+        (3, 0, "2025-01-01T00", "AAA", "Name A", "D", str(2**31), "MWh"),
+        # only the first record gives the labels
+        (4, 0, "2025-01-01T00", "AAA", "Name A", "D", "1", "MWh"),
+        (4, 1, "2025-01-01T00", "AAA", "n" * 51, "D", "2", "MWh"),
+    ]
+    recs = record_rows(spark, rows)
+    named = records.load_groups(recs, records.distinct_labels(recs))
+    judged = [{r.payload_id: r.reason for r in records.rejections(g).collect()} for g in (named, records.load_groups(recs))]
+    assert judged[0] == judged[1] == {1: "long_name", 2: "long_units", 3: "out_of_range"}
+
+
+def test_revision_counts_move_each_row_once(spark, capsys):
+    rows = "payload_id long, landed_at timestamp, timestamp timestamp, region_code string, demand_mwh int"
+    counts = quality.hour_revision_counts(
+        spark.createDataFrame([(1, T1, H0, "AAA", 5), (2, T2, H0, "AAA", None), (3, T2, H0, "AAA", 5)], rows)
+    )
+    assert [tuple(r) for r in counts.collect()] == [(H0, "AAA", 3, 1, T1, T2, 5)]
+    counts.explain("simple")
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
