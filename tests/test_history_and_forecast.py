@@ -39,6 +39,19 @@ def test_a_return_to_older_values_is_a_version(spark):
     assert [r.valid_to for r in found] == [found[1].valid_from, found[2].valid_from, None]
 
 
+def test_each_task_writes_a_stretch_of_hours(spark):
+    start = dt.datetime(2025, 1, 1)
+    rows = [(i, start, start + dt.timedelta(hours=i), "A", "a", i, None, None, None, "MWh") for i in range(400)]
+    schema = "payload_id long, landed_at timestamp, timestamp timestamp, region_code string, region_name string, " + ", ".join(f"{m} int" for m in MEASURES) + ", value_units string"
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        versions = history.version_history(spark.createDataFrame(rows, schema))
+        parts = versions.groupBy(F.spark_partition_id()).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).orderBy("first").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(parts) > 1 and all(a["last"] < b["first"] for a, b in zip(parts, parts[1:]))
+
+
 def test_forecast_beats_a_flat_one_and_ignores_later_values(spark, data_dir, tmp_path):
     hourly = spark.read.parquet(f"{data_dir}/sf0.01/hourly_readings.parquet")
     limit = F.lit(jobs.FORECAST_FROM).cast("timestamp")
