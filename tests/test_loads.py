@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridflow.plans import gold, silver
 from gridflow.schemas import DAILY_TOTALS_SCHEMA, HOURLY_SCHEMA
+from gridflow.session import use_short_tasks
 from gridflow.sources import tables
 from tests.conftest import record_rows
 
@@ -123,3 +124,15 @@ def test_hourly_table_is_partitioned_by_utc_date(spark, hourly_path):
     dates = spark.read.parquet(hourly_path).select("date").distinct().collect()
     assert sorted(r.date for r in dates) == [dt.date(2025, 1, 1), dt.date(2025, 1, 5)]
     assert spark.read.parquet(hourly_path).filter(F.col("date") == "2025-01-05").count() == 1
+
+
+def test_tasks_stay_short_where_rows_shrink_as_they_move(spark):
+    use_short_tasks(spark)
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+    spark.conf.set(setting, "1")
+    try:
+        # about 30 MB between tasks
+        ids = spark.range(4_000_000).distinct()
+        assert ids.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset(setting)
